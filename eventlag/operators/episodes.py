@@ -250,7 +250,7 @@ def episodes_with_extremes(
         scan = fall_scan(F.col("points"), **params)
     else:
         scan = rise_scan(F.col("points"), **params)
-    eps = pts.select(*keys, "points", F.inline(scan))
+    eps = pts.select(*keys, "points", scan.alias("_eps")).select(*keys, "points", F.inline("_eps"))
     ext = extreme_in(F.col("points"), F.col("start_date"), F.col("end_date"), direction)
     return eps.select(
         *keys,

@@ -155,8 +155,7 @@ def active_symbols(clean: DataFrame, exact_below: int = 1000, rsd: float = 0.01)
     small = est.where(F.col("est") <= recount_limit).select("date")
     exact = (
         monthly.join(small, "date", "left_semi")
-        .groupBy("date", "symbol")
-        .agg()
+        .distinct()
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("exact"))
     )
