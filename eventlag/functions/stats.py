@@ -24,12 +24,9 @@ from pyspark.sql import functions as F
 
 from eventlag.functions.columns import col_of
 
-_EMPTY_INTS = F.array().cast("array<int>")
-
-
 def _terms(first: Column, last: Column) -> Column:
     """``sequence(first, last)``, or an empty array when last < first."""
-    return F.when(last >= first, F.sequence(first, last)).otherwise(_EMPTY_INTS)
+    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
 def t_two_sided_p(t: str | Column, df: str | Column) -> Column:
