@@ -129,7 +129,7 @@ def named_event_curves(events: DataFrame, periods: DataFrame) -> DataFrame:
 
 def select_named(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Event x lag rows whose name equals a named period's name exactly."""
-    return events.join(periods.select("name"), "name", "left_semi")
+    return events.join(periods.select("name"), "name", "left_semi").select(*events.columns)
 
 
 def return_quantiles(returns: DataFrame, qs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
