@@ -97,6 +97,24 @@ def monthly_close(clean: DataFrame, eligible: Column | None = None) -> DataFrame
     )
 
 
+def close_picks(clean: DataFrame) -> DataFrame:
+    """Each symbol-month's winning quote: symbol, date, close, quoted_at, quote_id.
+
+    The same choice as :func:`monthly_close`, keeping the ordering columns so
+    that picks from different loads merge with :func:`merge_close_picks`.
+    """
+    pick = F.max_by(F.struct("close", "quoted_at", "quote_id"), _latest_first_delivery("quoted_at", "quote_id"))
+    out = clean.groupBy("symbol", month_start("quoted_at").alias("date")).agg(pick.alias("pick"))
+    return out.select("symbol", "date", "pick.close", "pick.quoted_at", "pick.quote_id")
+
+
+def merge_close_picks(picks: DataFrame) -> DataFrame:
+    """Merge picks of several loads (repeats allowed) into one per symbol-month."""
+    pick = F.max_by(F.struct("close", "quoted_at", "quote_id"), _latest_first_delivery("quoted_at", "quote_id"))
+    out = picks.groupBy("symbol", "date").agg(pick.alias("pick"))
+    return out.select("symbol", "date", "pick.close", "pick.quoted_at", "pick.quote_id")
+
+
 def with_pct_change(monthly: DataFrame, key: str = "symbol") -> DataFrame:
     """Add pct_change = (close / previous present month's close - 1) * 100.
 
