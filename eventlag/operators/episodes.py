@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions.columns import months_between_calendar
+from eventlag.session import spread
 
 FALL = -19.0
 FALL_RECOVERY = 5.0
@@ -204,7 +205,8 @@ def collect_points(df: DataFrame, keys: Sequence[str], date_col: str, value_col:
     Use only for series whose length per key is bounded (e.g. monthly).
     """
     pts = F.sort_array(F.collect_list(F.struct(F.col(date_col).alias("d"), F.col(value_col).alias("v"))))
-    return df.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(pts.alias("points"))
+    per_key = df.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(pts.alias("points"))
+    return spread(per_key, *keys) if keys else per_key
 
 
 def fall_episodes(

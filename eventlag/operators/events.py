@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlag.functions.columns import months_between_calendar
 from eventlag.operators import episodes as ep
+from eventlag.session import spread
 
 EVENT_KEY = ["area_code", "name", "peak_date"]
 HORIZON = 23
@@ -126,8 +127,12 @@ def with_fall_onset(df: DataFrame, prefix: str = "fall") -> DataFrame:
 
 
 def with_series(events: DataFrame, series: DataFrame) -> DataFrame:
-    """Attach each event's area series (one shuffle on area_code)."""
-    return events.join(series, "area_code")
+    """Attach each event's area series (one shuffle on area_code).
+
+    The joined rows are then spread over all task slots, since each runs two
+    scans over its area's months.
+    """
+    return spread(events.join(series, "area_code"), "area_code", "peak_date")
 
 
 def first_rise_after(events_series: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,3 +47,15 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{workspace(spark)}/eventlag/{os.path.basename(os.path.normpath(data_dir))}-{tag}"
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows that feed a CPU-heavy per-row scan over all task slots.
+
+    Such rows are few and small (one per series or per event, carrying an
+    array of monthly points), so adaptive execution would coalesce them by
+    byte size into one or two tasks and run every scan serially. An explicit
+    partition count is kept as given. The count is the cluster's default
+    parallelism, so it follows the cluster's size, not the data's.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
