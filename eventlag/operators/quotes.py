@@ -67,9 +67,42 @@ def dedup_first_quote(clean: DataFrame) -> DataFrame:
     )
 
 
+# One step of the timestamp in the delivery key: 2^64 + 1, room for every
+# quote_id (and a null one) between two consecutive microseconds.
+_ID_SPAN = 18446744073709551617
+# Microsecond stand-in for a null quoted_at, below every representable time.
+_NULL_MICROS = -1000000000000000000
+
+
 def _latest_first_delivery(quoted_at: str, quote_id: str) -> Column:
-    """Ordering key: latest timestamp first, then the first delivery (smallest id)."""
-    return F.struct(F.col(quoted_at), -F.col(quote_id))
+    """Ordering key: latest timestamp first, then the first delivery (smallest id).
+
+    Orders rows like ``struct(quoted_at, -quote_id)``, nulls lowest, but as one
+    DECIMAL(38,0) number: a fixed-width aggregation buffer, so ``max_by`` on it
+    runs as a hash aggregate with map-side partial aggregation instead of
+    sorting every raw quote.
+    """
+    micros = F.expr(
+        f"CAST(COALESCE(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {quoted_at}), "
+        f"{_NULL_MICROS}) AS DECIMAL(19,0))"
+    )
+    rank_of_id = F.expr(f"COALESCE(CAST(9223372036854775808 AS DECIMAL(20,0)) - CAST({quote_id} AS DECIMAL(20,0)), 0)")
+    return (micros * F.expr(f"CAST({_ID_SPAN} AS DECIMAL(20,0))") + rank_of_id).cast("decimal(38,0)")
+
+
+def _picks(df: DataFrame, month: Column, eligible: Column | None = None) -> DataFrame:
+    """Per symbol and month: the winning quote's close, quoted_at and quote_id."""
+    key = _latest_first_delivery("quoted_at", "quote_id")
+    if eligible is not None:
+        key = F.when(eligible, key)
+    keyed = df.select("symbol", month.alias("date"), "close", "quoted_at", "quote_id", key.alias("_k"))
+    out = keyed.groupBy("symbol", "date").agg(
+        F.max("_k").alias("_k"),
+        F.max_by("close", "_k").alias("close"),
+        F.max_by("quoted_at", "_k").alias("quoted_at"),
+        F.max_by("quote_id", "_k").alias("quote_id"),
+    )
+    return out.where(F.col("_k").isNotNull()).drop("_k")
 
 
 def monthly_close(clean: DataFrame, eligible: Column | None = None) -> DataFrame:
@@ -80,21 +113,8 @@ def monthly_close(clean: DataFrame, eligible: Column | None = None) -> DataFrame
     smallest ``quote_id`` wins. ``eligible`` optionally restricts which rows
     may win (rows failing it are ignored).
     """
-    order = _latest_first_delivery("quoted_at", "quote_id")
-    if eligible is not None:
-        order = F.when(eligible, order)
-    picked = F.max_by(F.struct("close", "quoted_at"), order)
-    out = (
-        clean.groupBy("symbol", month_start("quoted_at").alias("date"))
-        .agg(picked.alias("pick"))
-        .where(F.col("pick").isNotNull())
-    )
-    return out.select(
-        "symbol",
-        "date",
-        F.col("pick.close").alias("close"),
-        F.col("pick.quoted_at").alias("last_quoted_at"),
-    )
+    out = _picks(clean, month_start("quoted_at"), eligible)
+    return out.select("symbol", "date", "close", F.col("quoted_at").alias("last_quoted_at"))
 
 
 def close_picks(clean: DataFrame) -> DataFrame:
@@ -103,16 +123,12 @@ def close_picks(clean: DataFrame) -> DataFrame:
     The same choice as :func:`monthly_close`, keeping the ordering columns so
     that picks from different loads merge with :func:`merge_close_picks`.
     """
-    pick = F.max_by(F.struct("close", "quoted_at", "quote_id"), _latest_first_delivery("quoted_at", "quote_id"))
-    out = clean.groupBy("symbol", month_start("quoted_at").alias("date")).agg(pick.alias("pick"))
-    return out.select("symbol", "date", "pick.close", "pick.quoted_at", "pick.quote_id")
+    return _picks(clean, month_start("quoted_at"))
 
 
 def merge_close_picks(picks: DataFrame) -> DataFrame:
     """Merge picks of several loads (repeats allowed) into one per symbol-month."""
-    pick = F.max_by(F.struct("close", "quoted_at", "quote_id"), _latest_first_delivery("quoted_at", "quote_id"))
-    out = picks.groupBy("symbol", "date").agg(pick.alias("pick"))
-    return out.select("symbol", "date", "pick.close", "pick.quoted_at", "pick.quote_id")
+    return _picks(picks, F.col("date"))
 
 
 def with_pct_change(monthly: DataFrame, key: str = "symbol") -> DataFrame:
@@ -142,10 +158,12 @@ def late_quote_impact(quotes: DataFrame, max_delay_days: int = 2) -> DataFrame:
     """
     v = _validated(quotes).where(F.col("symbol").isNotNull() & F.col("close").isNotNull())
     on_time = F.col("received_at") <= F.col("quoted_at") + F.make_dt_interval(F.lit(max_delay_days))
-    order = _latest_first_delivery("quoted_at", "quote_id")
-    agg = v.groupBy("symbol", month_start("quoted_at").alias("date")).agg(
-        F.max_by("close", order).alias("final_close"),
-        F.max_by("close", F.when(on_time, order)).alias("on_time_close"),
+    keyed = v.select(
+        "symbol", "quoted_at", "received_at", "close", _latest_first_delivery("quoted_at", "quote_id").alias("_k")
+    )
+    agg = keyed.groupBy("symbol", month_start("quoted_at").alias("date")).agg(
+        F.max_by("close", "_k").alias("final_close"),
+        F.max_by("close", F.when(on_time, F.col("_k"))).alias("on_time_close"),
         F.max(F.when(on_time, F.lit(True))).alias("has_on_time"),
     )
     changed = F.col("has_on_time").isNull() | (F.col("on_time_close") != F.col("final_close"))
