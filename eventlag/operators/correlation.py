@@ -2,9 +2,10 @@
 
 Per area, the panel's month-over-month changes of the rate and of monthly
 tax revenue (absolute and percent) are correlated with each of the twelve
-lagged downturn flags. All 12 x 4 correlations, pair counts and conditional
-means of an area come from one aggregation over its panel rows (one shuffle
-on area_code, partial aggregation), and are then laid out as rows.
+lagged downturn flags. The flags are unpivoted into (lag, flag) rows, and all
+correlations, pair counts and conditional means come from one aggregation by
+(area_code, lag): a small plan whatever the number of lags, one shuffle, with
+partial aggregation.
 
 Pearson r = sample covariance / (sample sd x sample sd) over complete pairs;
 null with fewer than two pairs or a constant side.
@@ -44,58 +45,56 @@ def _pairs(x: Column, y: Column) -> Column:
     return F.count(F.when(x.isNotNull() & y.isNotNull(), F.lit(1)))
 
 
-def _per_area(panel: DataFrame, n_lags: int) -> DataFrame:
+def correlation_by_lag(panel: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
+    """One row per (area_code, lag) with r_, n_ and m_ (conditional mean) of every change.
+
+    The lagged flags are turned into rows (n_lags rows per panel month, a
+    fixed multiple of the monthly panel), then one aggregation groups by
+    (area_code, lag) with partial aggregation before its shuffle.
+    """
     ch = panel_changes(panel)
+    flags = F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"downturn_lag_{k}m").alias("flag")) for k in range(1, n_lags + 1)
+    ])
+    long = ch.select("area_code", *CHANGES, F.inline(flags))
+    flag = F.col("flag")
     aggs = []
-    for k in range(1, n_lags + 1):
-        flag = F.col(f"downturn_lag_{k}m")
-        for c in CHANGES:
-            y = F.col(c)
-            aggs += [
-                _corr(flag.cast("double"), y).alias(f"r_{k}_{c}"),
-                _pairs(flag, y).alias(f"n_{k}_{c}"),
-                F.avg(F.when(flag == 1, y)).alias(f"m_{k}_{c}"),
-            ]
-    return ch.groupBy("area_code").agg(*aggs)
-
+    for c in CHANGES:
+        y = F.col(c)
+        aggs += [
+            _corr(flag.cast("double"), y).alias(f"r_{c}"),
+            _pairs(flag, y).alias(f"n_{c}"),
+            F.avg(F.when(flag == 1, y)).alias(f"m_{c}"),
+        ]
+    return long.groupBy("area_code", "lag").agg(*aggs)
 
-def correlation_by_area(panel: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
-    """One row per area holding r_, n_ and m_ (conditional mean) for every lag and change."""
-    return _per_area(panel, n_lags)
 
-
-def correlation_cells(by_area: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
+def correlation_cells(by_lag: DataFrame) -> DataFrame:
     """Long form: area_code, lag, change, n (pairs), r, avg_change."""
     cells = [
         F.struct(
-            F.lit(k).alias("lag"),
             F.lit(c).alias("change"),
-            F.col(f"n_{k}_{c}").alias("n"),
-            F.col(f"r_{k}_{c}").alias("r"),
-            F.col(f"m_{k}_{c}").alias("avg_change"),
+            F.col(f"n_{c}").alias("n"),
+            F.col(f"r_{c}").alias("r"),
+            F.col(f"m_{c}").alias("avg_change"),
         )
-        for k in range(1, n_lags + 1)
         for c in CHANGES
     ]
-    return by_area.select("area_code", F.inline(F.array(*cells)))
+    return by_lag.select("area_code", "lag", F.inline(F.array(*cells)))
 
 
-def _wide(by_area: DataFrame, prefix: str, out: str, n_lags: int) -> DataFrame:
-    rows = [
-        F.struct(F.lit(k).alias("lag"), *[F.col(f"{prefix}_{k}_{c}").alias(f"{out}_{c}") for c in CHANGES])
-        for k in range(1, n_lags + 1)
-    ]
-    return by_area.select("area_code", F.inline(F.array(*rows)))
+def _wide(by_lag: DataFrame, prefix: str, out: str) -> DataFrame:
+    return by_lag.select("area_code", "lag", *[F.col(f"{prefix}_{c}").alias(f"{out}_{c}") for c in CHANGES])
 
 
-def lagged_correlation(by_area: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
+def lagged_correlation(by_lag: DataFrame) -> DataFrame:
     """Wide form: one row per (area_code, lag) with corr_<change> columns."""
-    return _wide(by_area, "r", "corr", n_lags)
+    return _wide(by_lag, "r", "corr")
 
 
-def conditional_mean_change(by_area: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
+def conditional_mean_change(by_lag: DataFrame) -> DataFrame:
     """Wide form: one row per (area_code, lag) with avg_<change> columns."""
-    return _wide(by_area, "m", "avg", n_lags)
+    return _wide(by_lag, "m", "avg")
 
 
 def correlation_significance(cells: DataFrame) -> DataFrame:

@@ -314,12 +314,12 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and lag 1..12: correlation of the lagged flag with each change."""
-    return correlation.lagged_correlation(Study(spark, data_dir).correlation_by_area)
+    return correlation.lagged_correlation(Study(spark, data_dir).correlation_by_lag)
 
 
 def conditional_mean_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and lag 1..12: mean change over months with the lagged flag set."""
-    return correlation.conditional_mean_change(Study(spark, data_dir).correlation_by_area)
+    return correlation.conditional_mean_change(Study(spark, data_dir).correlation_by_lag)
 
 
 def correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:

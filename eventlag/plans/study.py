@@ -126,12 +126,12 @@ class Study:
 
     # correlation
     @cached_property
-    def correlation_by_area(self) -> DataFrame:
-        return correlation.correlation_by_area(self.panel)
+    def correlation_by_lag(self) -> DataFrame:
+        return correlation.correlation_by_lag(self.panel)
 
     @cached_property
     def correlation_cells(self) -> DataFrame:
-        return correlation.correlation_cells(self.correlation_by_area)
+        return correlation.correlation_cells(self.correlation_by_lag)
 
     # symbol-level episodes (all month-end closes, not only panel months)
     @cached_property

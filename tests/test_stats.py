@@ -89,7 +89,8 @@ def panel_rows(seed: int):
 def test_lagged_correlation_matches_numpy(spark):
     rows = panel_rows(2)
     schema = "area_code string, date date, rate double, tax_revenue_monthly double, downturn_lag_1m int, downturn_lag_2m int"
-    got = {r["area_code"]: r for r in correlation.correlation_by_area(spark.createDataFrame(rows, schema), n_lags=2).collect()}
+    got = {(r["area_code"], r["lag"]): r
+           for r in correlation.correlation_by_lag(spark.createDataFrame(rows, schema), n_lags=2).collect()}
     pdf = pd.DataFrame(rows, columns=["area_code", "date", "rate", "tax", "l1", "l2"]).sort_values(["area_code", "date"])
     for area, g in pdf.groupby("area_code"):
         changes = {
@@ -102,15 +103,15 @@ def test_lagged_correlation_matches_numpy(spark):
             for name, y in changes.items():
                 ok = flag.notna() & y.notna()
                 x, yy = flag[ok].to_numpy(), y[ok].to_numpy()
-                row = got[area]
-                assert row[f"n_{k}_{name}"] == int(ok.sum())
+                row = got[(area, k)]
+                assert row[f"n_{name}"] == int(ok.sum())
                 if len(x) < 2 or x.std() == 0 or yy.std() == 0:
-                    assert row[f"r_{k}_{name}"] is None
+                    assert row[f"r_{name}"] is None
                 else:
-                    assert row[f"r_{k}_{name}"] == pytest.approx(float(np.corrcoef(x, yy)[0, 1]), abs=1e-9)
+                    assert row[f"r_{name}"] == pytest.approx(float(np.corrcoef(x, yy)[0, 1]), abs=1e-9)
                 on = y[(g[f"l{k}"] == 1) & y.notna()]
                 want_mean = float(on.mean()) if len(on) else None
-                assert row[f"m_{k}_{name}"] == (pytest.approx(want_mean, abs=1e-9) if want_mean is not None else None)
+                assert row[f"m_{name}"] == (pytest.approx(want_mean, abs=1e-9) if want_mean is not None else None)
 
 
 def test_event_study_stats_match_pandas(spark):
