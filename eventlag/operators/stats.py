@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.functions.stats import one_sample_t_p
+from eventlag.session import broadcast_if_small
 
 RESPONSES = ("unemp", "tax")
 
@@ -118,7 +119,7 @@ def mean_response_curve(selected: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def named_event_curves(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Mean response curve of each named period across the areas whose events bear its name."""
-    names = periods.select("name").distinct()
+    names = broadcast_if_small(periods.select("name").distinct())
     named = events.join(names, "name")
     return named.groupBy("name", "lag").agg(
         F.avg("unemp_change").alias("mean_unemp_change"),
@@ -129,7 +130,8 @@ def named_event_curves(events: DataFrame, periods: DataFrame) -> DataFrame:
 
 def select_named(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Event x lag rows whose name equals a named period's name exactly."""
-    return events.join(periods.select("name"), "name", "left_semi").select(*events.columns)
+    names = broadcast_if_small(periods.select("name").distinct())
+    return events.join(names, "name", "left_semi").select(*events.columns)
 
 
 def return_quantiles(returns: DataFrame, qs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, reports, stats
+from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, receipts, reports, stats
 from eventlag.operators.daily import daily_fall_episodes as _daily_fall
 from eventlag.plans.study import Study
 from eventlag.session import output_root
@@ -293,9 +293,7 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts_tbl = VersionedTable(spark, f"{root}/receipts").upsert(
         s.receipts_table, ["area_code", "date", "source"]
     )
-    from eventlag.operators import receipts as rc
-
-    official = rc.stage_by_source(receipts_tbl)
+    official = receipts.stage_by_source(receipts_tbl)
     returns = align.monthly_returns(index_tbl)
     spine = align.month_spine(align.area_months(s.inputs.areas, returns), official)
     tax = align.quarterly_to_monthly(spine, official)
