@@ -2,11 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlag.llm.cap_join import near_duplicate_vectors
+from eventlag.llm.curve_packing import pack_along_curve
+from eventlag.llm.decontaminate import contaminated_documents
+from eventlag.llm.kneser_ney import score_toxicity
+from eventlag.llm.language_svm import identify_languages
 from eventlag.llm.minhash_dedup import near_duplicates
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to a fold, which its id alone decides."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    return identify_languages(docs, docs.where(~in_fold(4, 2) & F.col("doc_id").isNotNull())).select(
+        "doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, whole or rearranged."""
+    return contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of four fifths of them."""
+    labels = _table(spark, data_dir, "labels").where(~in_fold(5, 0))
+    return score_toxicity(_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), width=4)
+    return near_duplicates(_table(spark, data_dir, "documents"), width=4)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of 1024-token sequences, with a checksum of each piece's ids."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_along_curve(_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

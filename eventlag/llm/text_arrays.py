@@ -124,6 +124,16 @@ def words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = NOT_SPACE
     return Words(mix(hashes), starts, stops, np.searchsorted(starts, offsets))
 
 
+def grams(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``width`` words from each word on, and which of them lie within one text."""
+    h = found.hashes
+    out = np.zeros(len(h), np.uint64)
+    for k in range(min(width, len(h))):
+        out[: len(h) - k] += mix(h[k:] + np.uint64((k + 1) * _BASE & _MASK))
+    end = np.repeat(found.first[1:], np.diff(found.first))
+    return out, np.arange(len(h)) + width <= end
+
+
 def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of each text, sorted, and the n + 1 offsets of the texts.
 
@@ -132,16 +142,14 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     h, first = found.hashes, found.first
     count = np.diff(first)
-    grams = np.zeros(len(h), np.uint64)
-    for k in range(width):
-        grams[: len(h) - k] += mix(h[k:] + np.uint64((k + 1) * _BASE & _MASK))
+    each, _ = grams(found, width)
     out, sizes = [], np.zeros(len(count), np.int64)
     for i in np.flatnonzero(count):
         a, b = first[i], first[i + 1]
         if b - a < width:
             own = np.array([sum((k + 1) * int(x) for k, x in enumerate(mix(h[a:b] + np.uint64(b - a)))) & _MASK], np.uint64)
         else:
-            own = np.unique(grams[a : b - width + 1])
+            own = np.unique(each[a : b - width + 1])
         out.append(own)
         sizes[i] = len(own)
     return (np.concatenate(out) if out else np.zeros(0, np.uint64)), np.r_[0, np.cumsum(sizes)]
