@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlag.llm.byte_cnn import score_quality
 from eventlag.llm.cap_join import near_duplicate_vectors
 from eventlag.llm.curve_packing import pack_along_curve
 from eventlag.llm.decontaminate import contaminated_documents
 from eventlag.llm.kneser_ney import score_toxicity
 from eventlag.llm.language_svm import identify_languages
+from eventlag.llm.license_scan import scan_licenses
 from eventlag.llm.minhash_dedup import near_duplicates
 
 
@@ -67,3 +69,26 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "sequence_id",
         "offset",
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names by a fixed phrase, and those whose notices it carries."""
+    named, places = F.col("phrases.label"), F.col("phrases.first_word")
+    return scan_licenses(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.col("spans.label"))), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))).alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of them."""
+    labels = _table(spark, data_dir, "labels").where(~in_fold(3, 1))
+    return score_quality(_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
