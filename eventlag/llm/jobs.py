@@ -15,6 +15,7 @@ from eventlag.llm.kneser_ney import score_toxicity
 from eventlag.llm.language_svm import identify_languages
 from eventlag.llm.license_scan import scan_licenses
 from eventlag.llm.minhash_dedup import near_duplicates
+from eventlag.llm.repeated_text import remove_repeated_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +93,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(_table(spark, data_dir, "documents"), labels).select(
         "doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 50 bytes that earlier documents have."""
+    return remove_repeated_text(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

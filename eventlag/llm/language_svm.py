@@ -16,13 +16,13 @@ every text with a letter gets it. Without labelled texts every text is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.llm.sampling import per_label_sample
@@ -140,27 +140,20 @@ def predict(model: LanguageModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return label, score
 
 
-def _predictions(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = texts_to_bytes(batch.column(1))
-        for low, high in slices(offsets, 1 << 20):
-            label, score = predict(model, features(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]))
-            texts = batch.column(1).slice(low, high - low).to_pylist()
-            mute = np.array([not any(map(str.isalpha, t or "")) for t in texts])
-            label[mute], score[mute] = UNDETERMINED, 0.0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(low, high - low), pa.array(label, pa.string()), pa.array(score)],
-                names=["doc_id", "lang_pred", "score"],
-            )
+def _predictions(texts: pa.Array, model: LanguageModel) -> pa.Array:
+    data, offsets = texts_to_bytes(texts)
+    labels, scores = [np.zeros(0, object)], [np.zeros(0)]
+    for low, high in slices(offsets, 1 << 20):
+        label, score = predict(model, features(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]))
+        mute = np.array([not any(map(str.isalpha, t or "")) for t in texts.slice(low, high - low).to_pylist()])
+        label[mute], score[mute] = UNDETERMINED, 0.0
+        labels.append(label)
+        scores.append(score)
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(labels), pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
 
-def identify_languages(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang"
-) -> DataFrame:
-    """Predict the language of every text with machines learned from ``labelled``.
-
-    Returns one row per input row: ``doc_id, lang_pred, score`` (0 to 1).
-    """
+def language_predictor(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> Callable[[Column], Column]:
+    """Learn from labelled texts; the result maps a text column to a struct of ``lang_pred`` and ``score``."""
     known = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text"))
     sample = per_label_sample(known.where("label is not null and text is not null"), "label", "id", SAMPLE_PER_LANGUAGE)
     rows = sample.select("label", "text").mapInArrow(_feature_rows, "label string, x binary").toPandas()
@@ -169,6 +162,21 @@ def identify_languages(
     else:
         x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(len(rows), -1).astype(np.float32)
         model = fit_languages(rows["label"].to_numpy(), x)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(lambda b: _predictions(b, shared.value), "doc_id long, lang_pred string, score double")
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def language(texts: pa.Array) -> pa.Array:
+        return _predictions(texts, shared.value)
+
+    return language
+
+
+def identify_languages(
+    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang"
+) -> DataFrame:
+    """Predict the language of every text with machines learned from ``labelled``.
+
+    Returns one row per input row: ``doc_id, lang_pred, score`` (0 to 1).
+    """
+    language = language_predictor(labelled, id_col, text_col, label_col)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), language(F.col(text_col)).alias("language")).select("doc_id", "language.*")
