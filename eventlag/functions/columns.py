@@ -19,6 +19,12 @@ WHITESPACE = " \t\n\r\f\u000b"
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def timestamp_text(c: str | Column) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, whatever the session's time zone."""
+    text = col_of(c).cast("timestamp_ntz").cast("string")
+    return F.rpad(F.concat(text, F.when(F.contains(text, F.lit(".")), "").otherwise(".")), 26, "0")
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -13,6 +13,11 @@ in theta = atan(|t| / sqrt(df)):
 
 and the two-sided p-value is 1 - A. The sums run as ``aggregate`` over a
 ``sequence``, so they are evaluated inside the JVM for every row.
+
+Their length grows with df. Beyond ``SERIES_DF`` A is the integral of the
+density instead, by Simpson's rule with a fixed number of steps:
+A = 2 c * integral of cos(s / sqrt(df))^(df - 1) for s from 0 to theta sqrt(df),
+where c = (1 - 1/(4 df) + 1/(32 df^2)) / sqrt(2 pi) up to terms below 1e-9.
 """
 
 from __future__ import annotations
@@ -29,13 +34,33 @@ def _terms(first: Column, last: Column) -> Column:
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
+SERIES_DF = 1000
+_STEPS = 400
+# Beyond this many standard deviations the rest of the integral is below 1e-30.
+_FAR = 12.0
+
+
+def _central_area(theta: Column, df: Column) -> Column:
+    """A for large ``df``, in a number of steps that doesn't depend on it."""
+    root = F.sqrt(df)
+    step = F.least(theta * root, F.lit(_FAR)) / _STEPS
+
+    def term(k: Column) -> Column:
+        weight = F.when((k == 0) | (k == _STEPS), 1.0).when(k % 2 == 1, 4.0).otherwise(2.0)
+        return weight * F.exp((df - 1) * F.log(F.cos(k * step / root)))
+
+    total = F.aggregate(F.sequence(F.lit(0), F.lit(_STEPS)), F.lit(0.0), lambda s, k: s + term(k))
+    return 2 / math.sqrt(2 * math.pi) * (1 - 1 / (4 * df) + 1 / (32 * df * df)) * total * step / 3
+
+
 def t_two_sided_p(t: str | Column, df: str | Column) -> Column:
     """Two-sided p-value of a Student-t statistic with integer ``df`` >= 1.
 
     Null when ``t`` or ``df`` is null or ``df`` < 1; 0 for an infinite ``t``.
     """
-    t, df = col_of(t), col_of(df).cast("int")
-    theta = F.atan(F.abs(t) / F.sqrt(df.cast("double")))
+    t, all_df = col_of(t), col_of(df).cast("double")
+    theta = F.atan(F.abs(t) / F.sqrt(all_df))
+    df = F.least(all_df, F.lit(SERIES_DF)).cast("int")
     c2 = F.pow(F.cos(theta), 2)
     sin_t = F.sin(theta)
 
@@ -58,7 +83,8 @@ def t_two_sided_p(t: str | Column, df: str | Column) -> Column:
         lambda acc: acc["s"],
     )
     a = (
-        F.when(df == 1, 2.0 * theta / math.pi)
+        F.when(all_df > SERIES_DF, _central_area(theta, all_df))
+        .when(df == 1, 2.0 * theta / math.pi)
         .when(df % 2 == 1, 2.0 / math.pi * (theta + sin_t * odd_sum))
         .otherwise(sin_t * even_sum)
     )

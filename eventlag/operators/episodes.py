@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.functions.columns import months_between_calendar
-from eventlag.session import broadcast_if_small, spread
+from eventlag.session import spread
 
 FALL = -19.0
 FALL_RECOVERY = 5.0
@@ -309,11 +309,11 @@ def label_episodes(episodes: DataFrame, periods: DataFrame, keys: Sequence[str])
     contain lies in a month both contain), followed by the exact overlap test,
     so no pair of episode and period is compared unless they share a month.
     """
-    pm = broadcast_if_small(periods.select(
+    pm = periods.select(
         "ord", "name",
         F.col("start_date").alias("p_start"), F.col("end_date").alias("p_end"),
         _month_buckets(F.col("start_date"), F.col("end_date")).alias("bucket"),
-    ))
+    )
     em = episodes.select(*keys, "start_date", "end_date", _month_buckets(F.col("start_date"), F.col("end_date")).alias("bucket"))
     overlap = F.datediff(F.least("end_date", "p_end"), F.greatest("start_date", "p_start"))
     cand = em.join(pm, "bucket").select(*keys, "start_date", "ord", "name", "p_start", overlap.alias("overlap"))
@@ -349,10 +349,10 @@ def backfill_named_periods(
     percent drop from peak to trough (2 decimals, half-even), and the
     calendar months between them. Periods with no values are skipped.
     """
-    pm = broadcast_if_small(periods.select(
+    pm = periods.select(
         "name", F.col("start_date").alias("anchor_date"), F.col("end_date").alias("p_end"),
         _month_buckets(F.col("start_date"), F.col("end_date")).alias("bucket"),
-    ))
+    )
     s = series.where(F.col(value_col).isNotNull()).select(
         *keys, F.col(date_col).alias("d"), F.col(value_col).alias("v"), F.trunc(date_col, "month").alias("bucket")
     )

@@ -185,24 +185,22 @@ def _with_baselines(events_series: DataFrame, months: int) -> DataFrame:
 def _explode_lags(with_base: DataFrame, horizon: int) -> DataFrame:
     """One row per lag 1..horizon whose month is in the area's panel, with both changes.
 
-    The lag results are built as a small array per event first, and the
-    series array is dropped before exploding, so it is never copied per lag.
+    The months after the anchor are cut out of the series once, and each gives
+    its own lag. The series array is dropped before exploding, so it is never
+    copied per lag.
     """
-    by_date = F.map_from_entries(F.transform(F.col("series"), lambda x: F.struct(x["date"], x)))
-    rb, tb = F.col("rate_baseline"), F.col("tax_baseline")
+    anchor, rb, tb = F.col("anchor_date"), F.col("rate_baseline"), F.col("tax_baseline")
 
-    def at_lag(k: Column) -> Column:
-        row = F.try_element_at(by_date, F.add_months(F.col("anchor_date"), k))
+    def response(row: Column) -> Column:
         return F.struct(
-            k.alias("lag"),
-            row.isNotNull().alias("present"),
+            months_between_calendar(anchor, row["date"]).alias("lag"),
             (row["rate"] - rb).alias("unemp_change"),
             F.when(tb > 0, (row["tax_revenue_monthly"] - tb) / tb * 100).alias("tax_change"),
         )
 
-    lags = F.filter(F.transform(F.sequence(F.lit(1), F.lit(horizon)), at_lag), lambda x: x["present"])
+    after = F.filter(F.col("series"), lambda x: (x["date"] > anchor) & (x["date"] <= F.add_months(anchor, horizon)))
     keep = [c for c in with_base.columns if c != "series"]
-    return with_base.select(*keep, F.inline(lags)).drop("present")
+    return with_base.select(*keep, F.inline(F.transform(after, response)))
 
 
 def lag_responses(events_series: DataFrame, horizon: int = HORIZON, months: int = BASELINE_MONTHS) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlag.functions.columns import timestamp_text
+
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_name, null_count (true nulls only)."""
@@ -25,7 +27,9 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 def _key_text(df: DataFrame, c: str) -> Column:
     t = df.schema[c].dataType
-    if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(t, T.TimestampNTZType):
+        return timestamp_text(c)
+    if isinstance(t, T.TimestampType):
         return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
     if isinstance(t, T.DateType):
         return F.date_format(F.col(c), "yyyy-MM-dd")
@@ -75,7 +79,7 @@ class ContractViolation(RuntimeError):
 
 def enforce(report: DataFrame) -> None:
     """Raise ContractViolation when any row of a contract report failed."""
-    failed = report.where(~F.col("passed")).select("table_name").limit(20).collect()
+    failed = report.where(~F.col("passed")).select("table_name").collect()
     if failed:
         names = ", ".join(r.table_name for r in failed)
         raise ContractViolation(f"contract check failed for: {names}")

@@ -82,9 +82,10 @@ def _latest_first_delivery(quoted_at: str, quote_id: str) -> Column:
     runs as a hash aggregate with map-side partial aggregation instead of
     sorting every raw quote.
     """
+    # Built from the timestamp's own fields: a difference of timestamps would go through the session's time zone.
     micros = F.expr(
-        f"CAST(COALESCE(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {quoted_at}), "
-        f"{_NULL_MICROS}) AS DECIMAL(19,0))"
+        f"CAST(COALESCE((unix_date(to_date({quoted_at})) * 86400L + hour({quoted_at}) * 3600 + minute({quoted_at}) * 60) * 1000000 "
+        f"+ CAST(extract(SECOND FROM {quoted_at}) * 1000000 AS BIGINT), {_NULL_MICROS}) AS DECIMAL(19,0))"
     )
     rank_of_id = F.expr(f"COALESCE(CAST(9223372036854775808 AS DECIMAL(20,0)) - CAST({quote_id} AS DECIMAL(20,0)), 0)")
     return (micros * F.expr(f"CAST({_ID_SPAN} AS DECIMAL(20,0))") + rank_of_id).cast("decimal(38,0)")
@@ -175,29 +176,14 @@ def late_quote_impact(quotes: DataFrame, max_delay_days: int = 2) -> DataFrame:
     )
 
 
-def active_symbols(clean: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def active_symbols(clean: DataFrame) -> DataFrame:
     """Distinct symbols with a valid quote in each calendar month.
 
-    A HyperLogLog sketch per month (partial, map-side) gives the estimate.
-    Months whose estimate is small enough that the exact count could be at
-    most ``exact_below`` are recounted exactly from distinct (month, symbol)
-    pairs, so small months are exact and large ones cost one sketch each.
+    Month and symbol pairs are made distinct on the map side already, so what
+    is shuffled grows with symbols and months, not with quotes.
     """
-    monthly = clean.select(month_start("quoted_at").alias("date"), "symbol")
-    est = monthly.groupBy("date").agg(F.approx_count_distinct("symbol", rsd).alias("est"))
-    # 20 standard errors above the limit: a month with at most exact_below
-    # symbols will not be estimated above this.
-    recount_limit = int(exact_below * (1 + 20 * rsd)) + 1
-    small = est.where(F.col("est") <= recount_limit).select("date")
-    exact = (
-        monthly.join(small, "date", "left_semi")
-        .distinct()
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "date", "left").select(
-        "date", F.coalesce("exact", "est").cast("bigint").alias("n_symbols")
-    )
+    pairs = clean.select(month_start("quoted_at").alias("date"), "symbol").distinct()
+    return pairs.groupBy("date").agg(F.count("*").alias("n_symbols"))
 
 
 __all__ = [

@@ -21,10 +21,16 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     )
 
 
+def observation_rejects(payloads: DataFrame) -> DataFrame:
+    """Observations whose date is missing or no calendar date, with reason 'bad_date'."""
+    obs = payloads.select("payload_id", "series_id", "fetched_at", F.inline("observations"))
+    return obs.where(F.try_to_date("date", F.lit("yyyy-MM-dd")).isNull()).withColumn("reason", F.lit("bad_date"))
+
+
 def flatten_observations(payloads: DataFrame) -> DataFrame:
     """One row per observation element of every well-formed payload, nulls kept.
 
-    Columns: payload_id, series_id, fetched_at, date (parsed yyyy-MM-dd), value.
+    Columns: payload_id, series_id, fetched_at, date (parsed yyyy-MM-dd, null when it is no date), value.
     """
     obs = payloads.where(F.col("observations").isNotNull()).select(
         "payload_id", "series_id", "fetched_at", F.explode("observations").alias("o")
@@ -33,7 +39,7 @@ def flatten_observations(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "series_id",
         "fetched_at",
-        F.to_date(F.col("o.date"), "yyyy-MM-dd").alias("date"),
+        F.try_to_date(F.col("o.date"), "yyyy-MM-dd").alias("date"),
         plain_decimal(F.col("o.value")).alias("value"),
     )
 
@@ -41,7 +47,7 @@ def flatten_observations(payloads: DataFrame) -> DataFrame:
 def rate_candidates(payloads: DataFrame) -> DataFrame:
     """Non-missing monthly values with the fetch that delivered them."""
     flat = flatten_observations(payloads)
-    return flat.where(F.col("value").isNotNull()).select(
+    return flat.where(F.col("value").isNotNull() & F.col("date").isNotNull()).select(
         "series_id",
         F.trunc("date", "month").alias("date"),
         F.col("value").alias("rate"),

@@ -62,6 +62,7 @@ def rate_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     root = output_root(spark, data_dir)
     VersionedTable(spark, f"{root}/payload_rejects").replace(rates.payload_rejects(s.inputs.payloads))
+    VersionedTable(spark, f"{root}/observation_rejects").replace(rates.observation_rejects(s.inputs.payloads))
     return VersionedTable(spark, f"{root}/rate_monthly").upsert(s.rate_monthly, ["series_id", "date"])
 
 
@@ -83,7 +84,7 @@ def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct symbols quoted per calendar month (sketch, exact for small months)."""
+    """Distinct symbols quoted per calendar month ."""
     return quotes.active_symbols(Study(spark, data_dir).clean_quotes)
 
 
@@ -278,21 +279,22 @@ def named_event_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.named_event_curves(s.build_events, s.periods)
 
 
-def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_study(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Raw inputs to ingested tables, panel, event table and per-lag statistics.
 
-    Writes the three ingested tables, the panel and the event table, each as
-    a committed version (so a rerun after a stop gives the same outputs),
-    and fails before computing statistics when the event table is empty.
-    Later steps read the written tables, which also cuts the lineage.
+    Writes the quarantined rows, the three ingested tables, the panel and the
+    event table, each as a committed version, so a rerun after a stop gives
+    the same outputs. An empty event table is an error and is not committed:
+    the last good one stays. ``strict`` also checks every table's keys and
+    required columns, and fails before anything is written.
     """
     root = output_root(spark, data_dir)
     s = Study(spark, data_dir)
-    index_tbl = VersionedTable(spark, f"{root}/index_monthly").upsert(s.index_monthly, ["symbol", "date"])
-    rate_tbl = VersionedTable(spark, f"{root}/rate_monthly").upsert(s.rate_monthly, ["series_id", "date"])
-    receipts_tbl = VersionedTable(spark, f"{root}/receipts").upsert(
-        s.receipts_table, ["area_code", "date", "source"]
-    )
+    if strict:
+        quality.enforce(_contract_reports(s))
+    index_tbl = quotes_ingest(spark, data_dir)
+    rate_tbl = rate_payload_ingest(spark, data_dir)
+    receipts_tbl = receipts_ingest(spark, data_dir)
     official = receipts.stage_by_source(receipts_tbl)
     returns = align.monthly_returns(index_tbl)
     spine = align.month_spine(align.area_months(s.inputs.areas, returns), official)
@@ -300,9 +302,10 @@ def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = align.combined_panel(s.inputs.areas, align.downturn_lag_features(returns), rate_tbl, tax)
     panel_tbl = VersionedTable(spark, f"{root}/panel").replace(panel)
     ev = events.build_events(events.driver_events(panel_tbl, s.periods), events.area_series(panel_tbl))
-    ev_tbl = VersionedTable(spark, f"{root}/events").replace(ev)
-    if not ev_tbl.limit(1).count():
+    ev = ev.checkpoint()
+    if ev.isEmpty():
         raise RuntimeError("the event table is empty: no downturn events were found")
+    ev_tbl = VersionedTable(spark, f"{root}/events").replace(ev)
     st = stats.with_ttests(stats.event_study_stats(ev_tbl))
     return st.select("area_code", "lag", *stats.STAT_COLUMNS, "p_unemp", "p_tax")
 

@@ -143,12 +143,4 @@ class Study:
         return episodes.label_episodes(self.symbol_episodes, self.periods, ["symbol"])
 
 
-def event_columns(df: DataFrame) -> DataFrame:
-    return df.select(*events.BUILD_EVENTS_COLUMNS)
-
-
-def nonempty(df: DataFrame) -> bool:
-    return bool(df.limit(1).count())
-
-
-__all__ = ["Study", "event_columns", "nonempty"]
+__all__ = ["Study"]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,7 +46,9 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 
     Keyed by the landing folder, so outputs of different inputs never mix.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # A URI names one place as it stands; a plain path depends on the working directory.
+    location = data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", data_dir) else os.path.abspath(data_dir)
+    tag = hashlib.sha1(location.encode()).hexdigest()[:12]
     return f"{workspace(spark)}/eventlag/{os.path.basename(os.path.normpath(data_dir))}-{tag}"
 
 
@@ -60,19 +62,3 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     parallelism, so it follows the cluster's size, not the data's.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
-
-
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    Used for the named-period side of joins whose key (a month, a period name)
-    is shared by every series: a shuffle join would send all rows of one key
-    to one task. The count reads at most ``max_rows + 1`` rows of the small
-    side. Above the limit the plain join stays, and adaptive execution splits
-    skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -29,6 +29,10 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed to the table since it was read."""
+
+
 class VersionedTable:
     """A table folder holding committed Parquet versions."""
 
@@ -46,7 +50,9 @@ class VersionedTable:
     def current_version(self) -> str | None:
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = log.agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
@@ -56,11 +62,18 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(self._version_path(v))
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Commit ``df`` as the whole new content; returns the committed table."""
+    def replace(self, df: DataFrame, follows: str | None = None) -> DataFrame:
+        """Commit ``df`` as the whole new content; returns the committed table.
+
+        ``follows`` names the version ``df`` was derived from. When another
+        writer committed meanwhile, its rows would be lost: nothing is
+        committed then, and the caller should start again.
+        """
         version = _new_version()
         path = self._version_path(version)
         df.write.mode("errorifexists").parquet(path)
+        if follows is not None and self.current_version() != follows:
+            raise ConcurrentWrite(f"{self.root} changed while version {version} was written")
         commit = self.spark.createDataFrame([(version,)], "version STRING").select(
             "version", F.current_timestamp().alias("committed_at")
         )
@@ -73,12 +86,13 @@ class VersionedTable:
         One shuffle on the key: both sides are tagged, and per key the row
         from ``new`` wins. ``new`` must hold at most one row per key.
         """
-        current = self.read()
-        if current is None:
+        version = self.current_version()
+        if version is None:
             return self.replace(new)
+        current = self.spark.read.parquet(self._version_path(version))
         rest = [c for c in new.columns if c not in key]
         both = current.select(*new.columns).withColumn("_src", F.lit(0)).unionByName(
             new.withColumn("_src", F.lit(1))
         )
         merged = both.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col("_src")).alias("_w"))
-        return self.replace(merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*new.columns))
+        return self.replace(merged.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*new.columns), version)

@@ -26,7 +26,7 @@ def t_p_by_integration(t: float, df: int) -> float:
     return max(0.0, 1.0 - 2.0 * inner)
 
 
-# Per-lag means, sample sds and p-values of nine events, worked out by hand.
+# Per-lag means, sample sds and p-values of nine events, computed from an existing table of their responses.
 KNOWN = [
     (-0.285185, 0.526746, 9, 0.1430),
     (0.914815, 3.894168, 9, 0.5010),
@@ -139,3 +139,14 @@ def test_event_study_stats_match_pandas(spark):
                 assert row[f"p_{r}"] == pytest.approx(round(t_p_by_integration(t, len(v) - 1), 4), abs=1e-4)
             else:
                 assert row[f"p_{r}"] is None
+
+
+def test_p_value_of_very_large_samples(spark):
+    rows = spark.createDataFrame([(1.959964, 20_000_000), (2.575829, 20_000_000), (0.0, 20_000_000), (50.0, 20_000_000)], "t double, df long")
+    got = [r[0] for r in rows.select(t_two_sided_p("t", "df")).collect()]
+    assert got == pytest.approx([0.05, 0.01, 1.0, 0.0], abs=1e-6)
+
+
+def test_p_value_is_continuous_where_the_method_changes(spark):
+    rows = spark.createDataFrame([(2.0, 1000), (2.0, 1001)], "t double, df long").select(t_two_sided_p("t", "df")).collect()
+    assert 0 < rows[0][0] - rows[1][0] < 1e-6

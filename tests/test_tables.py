@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from eventlag.sources.tables import VersionedTable
+from eventlag.sources.tables import ConcurrentWrite, VersionedTable
 
 
 def rows(df):
@@ -50,3 +50,13 @@ def test_upsert_is_idempotent(spark):
     once = rows(t.read())
     t.upsert(new, ["s", "m"])
     assert rows(t.read()) == once
+
+
+def test_write_that_would_lose_another_writers_rows_fails(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.range(1))
+    seen = table.current_version()
+    table.replace(spark.range(2))
+    with pytest.raises(ConcurrentWrite):
+        table.replace(spark.range(3), follows=seen)
+    assert table.read().count() == 2
