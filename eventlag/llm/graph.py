@@ -12,9 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node.
 
     ``links`` has long columns ``a`` and ``b``; direction, repeats and loops
-    don't matter. Returns ``node, component`` for each node with a link to
-    another one (nodes without links are their own component and are left
-    out). Links are rewired towards smaller neighbours until every component
+    don't matter. Returns ``node, component`` for each node that can reach a
+    smaller one; all others are the smallest of their component and are left
+    out. Links are rewired towards smaller neighbours until every component
     is a star around its smallest node, which takes a number of rounds that
     grows with the logarithm of the longest chain. A node with very many
     links is handled by partial minimums and splittable joins, never by one

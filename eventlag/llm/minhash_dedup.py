@@ -15,10 +15,11 @@ form groups.
    how many samples differ, precisely so for similar sets. Candidates that
    are clearly dissimilar are dropped by it before their sets are read.
 4. Each bucket member is compared with the bucket's smallest node, on full
-   sets. Members of large groups are joined by that already. Where a bucket
-   still spans several groups, members of different groups are compared by
-   sketch in blocks of bounded size, and what passes is confirmed on full
-   sets. So no link between groups is lost, and no list of all pairs is made.
+   sets, which joins most members of large groups. Where a bucket still spans
+   several groups, members of different groups are compared in blocks of
+   bounded size, by sketch and then on full sets, until they are joined or no
+   candidate is left. So no link between groups is lost, and no list of all
+   pairs is made.
 
 Defined cases: null, empty or blank texts have an empty set and no links. A
 text shorter than the shingle width has its whole word sequence as the only
@@ -44,10 +45,10 @@ from eventlag.llm.text_arrays import binary_column, mix, shingles, slices, texts
 
 BANDS, ROWS = 24, 4
 SKETCH_BITS = 512
-#: Sketches that put the similarity below the threshold less this margin (over six standard errors) end a candidate.
-SKETCH_MARGIN = 0.27
+#: Sketches that put the similarity below the threshold less this margin (nearly five standard errors) end a candidate.
+SKETCH_MARGIN = 0.2
 #: Members of one bucket that one task compares at once with as many others.
-BLOCK = 2000
+BLOCK = 1000
 
 SIGNATURES = "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>, sketch binary"
 
@@ -148,16 +149,63 @@ def _confirm(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataF
         yield pdf.loc[keep, ["a", "b"]]
 
 
-def _across_groups(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Pairs of one bucket block whose groups differ and whose sketches are similar."""
+def _similar_to(own: np.ndarray, others: list[bytes], percent: int) -> np.ndarray:
+    """Which of some sets are similar enough to one set, in whole numbers."""
+    sizes = np.array([len(x) // 8 for x in others])
+    members = np.frombuffer(b"".join(others), np.uint64)
+    at = np.minimum(np.searchsorted(own, members), len(own) - 1)
+    common = np.add.reduceat((own[at] == members).astype(np.int64), np.r_[0, np.cumsum(sizes)[:-1]])
+    return 100 * common >= percent * (sizes + len(own) - common)
+
+
+def _open_pairs(left: pd.DataFrame, group: np.ndarray, row: tuple, percent: int, band: int) -> np.ndarray:
+    """Similarity of one member's sketch to others that it must still be compared with; 0 for the rest.
+
+    A pair that shares an earlier band is left to that band's bucket.
+    """
+    apart = np.bitwise_count(_sketch_words(left["sketch"]) ^ np.frombuffer(row.sketch, np.uint64)).sum(1)
+    similarity = _estimated_similarity(apart)
+    similarity[(group == row.component) | (similarity < percent / 100 - SKETCH_MARGIN)] = 0
+    near = np.flatnonzero(similarity)
+    earlier = [bool((bands[:band] == row.bands[:band]).any()) for bands in left["bands"].iloc[near]]
+    similarity[near[np.array(earlier, bool)]] = 0
+    return similarity
+
+
+def _undecided(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Members of a bucket block that have at least one pair to compare on full sets."""
     left, right = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
-    sketches, groups, nodes = _sketch_words(left["sketch"]), left["component"].to_numpy(), left["node"].to_numpy()
-    found = [np.zeros((0, 2), np.int64)]
-    for node, group, sketch in zip(right["node"], right["component"], _sketch_words(right["sketch"]), strict=True):
-        apart = np.bitwise_count(sketches ^ sketch).sum(1)
-        near = nodes[(groups != group) & (_estimated_similarity(apart) >= threshold - SKETCH_MARGIN)]
-        found.append(np.c_[np.maximum(near, node), np.minimum(near, node)])
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    group, band = left["component"].to_numpy(), int(pdf["band"].iloc[0])
+    needed, own = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for i, row in enumerate(right.itertuples(index=False)):
+        pairs = _open_pairs(left, group, row, percent, band) > 0
+        needed |= pairs
+        own[i] = pairs.any()
+    return pd.concat([left[needed], right[own]])
+
+
+def _across_groups(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between different groups in one block of a bucket, as many as join them.
+
+    Each member outside the bucket's main group is compared with all members
+    of other groups, the most similar sketches first, and with no more of a
+    group once it belongs to it.
+    """
+    left, right = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1].reset_index(drop=True)
+    nodes, sets, group = left["node"].to_numpy(), left["members"].to_numpy(), left["component"].to_numpy().copy()
+    band, found = int(pdf["band"].iloc[0]), []
+    for row in right.itertuples(index=False):
+        similarity = _open_pairs(left, group, row, percent, band)
+        todo = np.argsort(-similarity, kind="stable")[: np.count_nonzero(similarity)]
+        own, step, mine = np.frombuffer(row.members, np.uint64), 4, row.component
+        while len(todo):
+            now, todo = todo[:step], todo[step:]
+            for k in now[_similar_to(own, sets[now].tolist(), percent)]:
+                if group[k] != mine:
+                    found.append((row.node, nodes[k]))
+                    group[group == group[k]] = mine
+            todo, step = todo[group[todo] != mine], min(step * 4, 256)
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def near_duplicates(
@@ -169,7 +217,6 @@ def near_duplicates(
     smallest id reachable by links, itself included) and ``kept`` (it is that
     smallest id). See the module's text for the defined cases.
     """
-    threshold = percent / 100
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(partial(_signatures, width=width), SIGNATURES), "signatures")
 
@@ -179,76 +226,71 @@ def near_duplicates(
         filled.join(classes, ["s1", "s2"]).where("doc_id = node").dropDuplicates(["node", "s1", "s2"]).select("node", "bands", "sketch"),
         "nodes",
     )
-    sketches = nodes.select("node", "sketch")
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(buckets, "bucket"), "buckets")
+    nodes = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    sets = texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(sets.mapInArrow(partial(_sets, width=width), "node long, members binary"), "sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Of distinct pairs ``a, b``, those whose full sets are similar enough."""
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(
-            texts.join(ends, "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "node long, members binary"), "sets"
-        )
-        return (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
-            .mapInPandas(partial(_confirm, percent=percent), "a long, b long")
-        )
+    def side(table: DataFrame, name: str, column: str) -> DataFrame:
+        return table.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    pairs = (
+    likely = (
         members.where("node <> first")
         .select(F.col("node").alias("a"), F.col("first").alias("b"))
         .distinct()
-        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .mapInPandas(partial(_likely, threshold=threshold), "a long, b long")
+        .join(side(nodes, "a", "sketch"), "a")
+        .join(side(nodes, "b", "sketch"), "b")
+        .mapInPandas(partial(_likely, threshold=percent / 100), "a long, b long")
+    )
+    links = (
+        likely.join(side(sets, "a", "members"), "a")
+        .join(side(sets, "b", "members"), "b")
+        .mapInPandas(partial(_confirm, percent=percent), "a long, b long")
     )
-    links = stored(linked(stored(pairs, "pairs")), "links")
     groups = connected_components(links)
 
-    # Buckets of three and more that still span several groups: compare members of different groups.
+    # Larger buckets that still span several groups: compare members of different groups.
     placed = (
-        members.where("n > 2")
-        .join(groups, "node", "left")
-        .select("bucket", "first", "node", F.coalesce("component", "node").alias("component"))
+        members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("n")
     )
+    main = F.max(F.when(F.col("node") == F.col("first"), F.col("component")))
     split = (
         placed.groupBy("bucket")
-        .agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.max(F.when(F.col("node") == F.col("first"), F.col("component"))).alias("main"),
-            F.count("*").alias("n"),
-        )
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), main.alias("main"), F.count("*").alias("n"))
         .where("low <> high")
     )
     apart = placed.join(split, "bucket").withColumn("outside", F.col("component") != F.col("main"))
-    strays = apart.groupBy("bucket").agg(F.sum(F.col("outside").cast("long")).alias("n_outside"))
+    outside = apart.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
     apart = (
-        apart.join(strays, "bucket")
-        .join(sketches, "node")
+        apart.join(outside, "bucket")
         .withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-        .withColumn("stray_blocks", F.ceil(F.col("n_outside") / BLOCK))
+        .withColumn("outside_blocks", F.ceil(F.col("n_outside") / BLOCK))
+        .withColumn("place", F.xxhash64("node"))
     )
-    place = F.xxhash64("node")
+    row = ["bucket", "band", "node", "component"]
     left = apart.select(
-        "bucket", F.pmod(place, "blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)).alias("j"),
-        F.lit(0).alias("side"), "node", "component", "sketch",
+        *row, F.lit(0).alias("side"), F.expr("pmod(place, blocks)").alias("i"), F.expr("explode(sequence(0, outside_blocks - 1))").alias("j")
     )
     right = apart.where("outside").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), F.pmod(place, "stray_blocks").alias("j"),
-        F.lit(1).alias("side"), "node", "component", "sketch",
+        *row, F.lit(1).alias("side"), F.expr("explode(sequence(0, blocks - 1))").alias("i"), F.expr("pmod(place, outside_blocks)").alias("j")
     )
-    more = (
+    rows = "bucket long, band int, node long, component long, side int, i long, j long, bands array<long>, sketch binary"
+    undecided = (
         left.unionByName(right)
+        .join(nodes, "node")
+        .select(*[c.split()[0] for c in rows.split(", ")])
         .groupBy("bucket", "i", "j")
-        .applyInPandas(lambda block: _across_groups(block, threshold), "a long, b long")
-        .distinct()
+        .applyInPandas(lambda block: _undecided(block, percent), rows)
+    )
+    more = (
+        stored(undecided, "undecided")
+        .join(sets, "node")
+        .groupBy("bucket", "i", "j")
+        .applyInPandas(lambda block: _across_groups(block, percent), "a long, b long")
     )
-    more = stored(more, "pairs")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(linked(more)))
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     return (
         signed.join(classes, ["s1", "s2"], "left")
