@@ -13,6 +13,8 @@ further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,7 +173,7 @@ def baselines(events_series: DataFrame, months: int = BASELINE_MONTHS) -> DataFr
     return out.select(*EVENT_KEY, "anchor_date", "rate_baseline", "tax_baseline")
 
 
-def _with_baselines(events_series: DataFrame, months: int) -> DataFrame:
+def _with_baselines(events_series: DataFrame, months: int | Column) -> DataFrame:
     anchor = F.col("anchor_date")
     lo = F.add_months(anchor, -months)
     series = F.col("series")
@@ -203,14 +205,16 @@ def _explode_lags(with_base: DataFrame, horizon: int) -> DataFrame:
     return with_base.select(*keep, F.inline(F.transform(after, response)))
 
 
-def lag_responses(events_series: DataFrame, horizon: int = HORIZON, months: int = BASELINE_MONTHS) -> DataFrame:
+def lag_responses(
+    events_series: DataFrame, horizon: int = HORIZON, months: int | Column = BASELINE_MONTHS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Change of each response from its baseline at lags 1..horizon after the anchor.
 
     A lag with no panel month gives no row. unemp_change is in points;
     tax_change in percent of a positive baseline.
     """
     out = _explode_lags(_with_baselines(events_series, months), horizon)
-    return out.select(*EVENT_KEY, "lag", "unemp_change", "tax_change")
+    return out.select(*EVENT_KEY, *keep, "lag", "unemp_change", "tax_change")
 
 
 def build_events(events: DataFrame, series: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -176,6 +176,35 @@ def late_quote_impact(quotes: DataFrame, max_delay_days: int = 2) -> DataFrame:
     )
 
 
+def feed_quality(quotes: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Monthly scorecard of each vendor feed, by the month its rows arrived.
+
+    A repeat is a valid row whose symbol and time an earlier id already
+    delivered; a correction is a repeat with another level. Rows are compared
+    per symbol and time, so a busy symbol spreads over many groups.
+    """
+    rows = quotes.select(
+        "feed", "quote_id", "quoted_at", "received_at", normalise_symbol("symbol").alias("symbol"), plain_decimal("close").alias("close")
+    )
+    rows = rows.withColumn("valid", F.col("symbol").isNotNull() & F.col("close").isNotNull())
+    same = Window.partitionBy("valid", "symbol", "quoted_at").orderBy("quote_id")
+    rows = rows.select(
+        "feed",
+        month_start("received_at").alias("month"),
+        "valid",
+        (F.col("received_at") > F.col("quoted_at") + F.make_dt_interval(F.lit(late_after_days))).alias("late"),
+        (F.col("valid") & (F.row_number().over(same) > 1)).alias("repeat"),
+        (F.col("close") != F.first("close").over(same)).alias("differs"),
+    )
+    return rows.groupBy("feed", "month").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~F.col("valid")).alias("n_invalid"),
+        F.count_if("late").alias("n_late"),
+        F.count_if("repeat").alias("n_repeats"),
+        F.count_if(F.col("repeat") & F.col("differs")).alias("n_corrections"),
+    )
+
+
 def active_symbols(clean: DataFrame) -> DataFrame:
     """Distinct symbols with a valid quote in each calendar month.
 
@@ -190,6 +219,7 @@ __all__ = [
     "active_symbols",
     "clean_quotes",
     "dedup_first_quote",
+    "feed_quality",
     "index_monthly",
     "late_quote_impact",
     "monthly_close",

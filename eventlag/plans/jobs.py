@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, receipts, reports, stats
+from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, receipts, reports, stats, studies
 from eventlag.operators.daily import daily_fall_episodes as _daily_fall
 from eventlag.plans.study import Study
 from eventlag.session import output_root
@@ -310,6 +310,29 @@ def event_study(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     return st.select("area_code", "lag", *stats.STAT_COLUMNS, "p_unemp", "p_tax")
 
 
+def baseline_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean responses per lag when the baseline is 3, 6 or 12 months long."""
+    return studies.baseline_sensitivity(Study(spark, data_dir).events_series, [3, 6, 12])
+
+
+def abnormal_response_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses after downturns beyond what is normal for the area over the same time."""
+    s = Study(spark, data_dir)
+    return studies.abnormal_responses(events.lag_responses(s.events_series), studies.normal_changes(s.panel))
+
+
+def area_event_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many areas' indices began to fall within each named period, and how close together."""
+    s = Study(spark, data_dir)
+    return studies.period_overlap(episodes.fall_episodes(s.panel, ["area_code"], "date", "index_close"), s.panel, s.periods)
+
+
+def symbol_daily_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deepest fall within each monthly episode, measured on single quotes."""
+    s = Study(spark, data_dir)
+    return studies.quote_drawdowns(quotes.dedup_first_quote(s.clean_quotes), s.symbol_episodes)
+
+
 # ---------------------------------------------------------------- correlation
 
 
@@ -404,6 +427,11 @@ def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.union_all([quality.null_counts(read_table(spark, data_dir, t), t) for t in INPUT_TABLES])
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, invalid, late and repeated rows and corrections per vendor feed and month."""
+    return quotes.feed_quality(Study(spark, data_dir).inputs.quotes)
+
+
 def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated raw key values in quotes and receipts."""
     s = Study(spark, data_dir)
