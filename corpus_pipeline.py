@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlag.llm.curve_packing import pack_along_curve
 from eventlag.llm.decontaminate import contaminated_documents
 from eventlag.llm.language_svm import language_predictor
 from eventlag.llm.minhash_dedup import near_duplicates
-from eventlag.llm.repeated_text import repeated_spans, without_spans
+from eventlag.llm.repeated_text import repeated_spans, with_spans, without_spans
 from eventlag.llm.storage import stored
 
 #: Least confidence at which a text counts as written in a known language.
@@ -37,15 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; those with nothing left go."""
-    spans = repeated_spans(docs).select(F.col("doc_id").alias("id"), "text_hash", "spans")
-    found = docs.join(spans, (docs["doc_id"] == spans["id"]) & (F.xxhash64(docs["text"]) == spans["text_hash"]), "left")
+    found = with_spans(docs, repeated_spans(docs))
     # A cut may fall within a character, whose remaining bytes go too.
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_text(without_spans("text", "spans")["kept"]))
     cut = found.withColumn("text", text).where("spans is null or trim(text) <> ''")
     return cut.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
-def _text(kept):
+def _text(kept: Column) -> Column:
     return F.replace(F.make_valid_utf8(kept.cast("string")), F.lit("�"), F.lit(""))
 
 

@@ -24,7 +24,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
 def observation_rejects(payloads: DataFrame) -> DataFrame:
     """Observations whose date is missing or no calendar date, with reason 'bad_date'."""
     obs = payloads.select("payload_id", "series_id", "fetched_at", F.inline("observations"))
-    return obs.where(F.try_to_date("date", F.lit("yyyy-MM-dd")).isNull()).withColumn("reason", F.lit("bad_date"))
+    return obs.where(F.try_to_date("date", "yyyy-MM-dd").isNull()).withColumn("reason", F.lit("bad_date"))
 
 
 def flatten_observations(payloads: DataFrame) -> DataFrame:
