@@ -164,7 +164,3 @@ def area_months(areas: DataFrame, returns: DataFrame) -> DataFrame:
     """Months of each area's index returns: (area_code, date)."""
     a = areas.select("area_code", F.col("index_symbol").alias("symbol"))
     return returns.join(a, "symbol").select("area_code", "date")
-
-
-def first_existing(*cols: Column) -> Column:
-    return F.coalesce(*cols)
