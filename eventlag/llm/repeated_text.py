@@ -24,7 +24,6 @@ remove nothing from others. Other columns are ignored.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,26 +35,32 @@ from pyspark.sql import functions as F
 from eventlag.llm.storage import stored
 from eventlag.llm.text_arrays import binary_column, mix, slices, texts_to_bytes
 
-#: Bytes of the runs whose smallest hash is a string's key.
-RUN = 12
+#: Bytes of the runs whose smallest hash is a string's key. Shorter runs recur in unrelated texts.
+RUN = 20
 #: Bits of each of the two key bitmaps, as a power of two (16 MB each at any input size).
 CELL_BITS, RANGE_BITS = 27, 16
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
-#: Bytes of pieces that one task merges at once, and of a single shard.
-GROUP_BYTES, SHARD_BYTES = 1_500_000, 1 << 17
+#: Bytes of input whose pieces (a third of it or so) are merged at once, and bytes of a single shard.
+GROUP_BYTES, SHARD_BYTES = 2_000_000, 1 << 17
+#: Bytes of text that are cut into pieces at once.
+SLICE = 1 << 20
+#: Bytes of pieces that a task gathers before it makes them distinct.
+BUFFER = 1 << 25
 #: Ends a piece within a shard; no UTF-8 text has this byte.
 END = 255
 
 
 def string_keys(data: np.ndarray, length: int) -> np.ndarray:
     """Key of the string of ``length`` bytes from every position on."""
-    value = mix(data.astype(np.uint64) + np.uint64(1))
-    n = len(data) - RUN + 1
-    runs = np.zeros(max(n, 0), np.uint64)
-    for k in range(RUN):
-        runs *= np.uint64(0x9E3779B97F4A7C15)
-        runs += value[k : k + n]
+    # Hashes of runs of 1, 2, 4 ... bytes, put together to runs of the wanted size.
+    doubled, size, runs, done, base = mix(np.arange(1, 257, dtype=np.uint64))[data], 1, None, 0, 0x9E3779B97F4A7C15
+    while size <= RUN:
+        if RUN & size:
+            part = doubled if runs is None else runs[: len(doubled) - done] * np.uint64(pow(base, size, 1 << 64)) + doubled[done:]
+            runs, done = part, done + size
+        doubled = doubled[:-size] * np.uint64(pow(base, size, 1 << 64)) + doubled[size:]
+        size *= 2
     least, width, want = mix(runs), 1, length - RUN + 1
     while width < want:
         step = min(width, want - width)
@@ -99,7 +104,7 @@ def _key_ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
     seen = [np.zeros(0, np.uint32)]
     for batch in batches:
         data, offsets = texts_to_bytes(batch.column(0))
-        for low, high in slices(offsets):
+        for low, high in slices(offsets, SLICE):
             text, _, _, keys = _pieces(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], length)
             order = np.lexsort((text, keys))
             text, keys = text[order], keys[order]
@@ -114,36 +119,50 @@ def _key_ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
     )
 
 
+def _marks(cells: np.ndarray) -> np.ndarray:
+    """For the cells of one range, a bitmap of those that occur and one of those that occur twice."""
+    counts = np.bincount(cells, minlength=1 << RANGE_BITS)
+    return np.packbits(np.stack([counts > 0, counts > 1]), axis=1, bitorder="little")
+
+
 def _repeated_keys(texts: DataFrame, length: int) -> np.ndarray:
     """Bitmaps of the key cells that occur in two documents and more."""
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        both = _twice_at_most(np.frombuffer(b"".join(pdf["cells"]), np.uint16))
-        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [both.tobytes()]})
-
     def mark(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = np.bincount(np.frombuffer(b"".join(pdf["cells"]), np.uint16), minlength=1 << RANGE_BITS)
-        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [np.packbits(counts > 1, bitorder="little").tobytes()]})
+        found = _marks(np.frombuffer(b"".join(pdf["cells"]), np.uint16))
+        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [found.tobytes()]})
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        once, twice = np.zeros((2, 1 << RANGE_BITS - 3), np.uint8)
+        for cells in pdf["cells"]:
+            more = np.frombuffer(cells, np.uint8).reshape(2, -1)
+            twice |= more[1] | once & more[0]
+            once |= more[0]
+        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [twice.tobytes()]})
 
     kind = "range int, cells binary"
     ranges = texts.select("text").mapInArrow(lambda b: _key_ranges(b, length), kind)
-    # Ranges are merged in two steps, so that no task gets a row from every task before it.
-    merged = ranges.groupBy("range", F.pmod(F.xxhash64("cells"), F.lit(16)).alias("part")).applyInPandas(merge, kind)
-    marked = merged.groupBy("range").applyInPandas(mark, kind).toPandas()
+    # Marks are made over at most about a thousand tasks at a time, and then merged.
+    parts = F.pmod(F.spark_partition_id(), F.lit(texts.rdd.getNumPartitions() // 1000 + 1))
+    marked = ranges.withColumn("part", parts).groupBy("range", "part").applyInPandas(mark, kind)
+    repeated = marked.groupBy("range").applyInPandas(merge, kind).toPandas()
     bitmap = np.zeros((2 << CELL_BITS - RANGE_BITS, 1 << RANGE_BITS - 3), np.uint8)
-    for where, bits in zip(marked["range"], marked["cells"], strict=True):
+    for where, bits in zip(repeated["range"], repeated["cells"], strict=True):
         bitmap[where] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
-PLACES = "doc_id long, text_hash long, start long, key long, piece_hash long, piece binary"
+PLACES = "doc_id long, text_hash long, start long, key long, piece_hash long"
+PIECES = "key long, piece_hash long, piece binary, first_doc long, last_doc long"
 
 
-def _shared_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pieces whose key other documents may have too."""
+def _selected(
+    batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces whose key other documents may have too: row, first byte, key, hash, and their text with offsets."""
     for batch in batches:
         data, offsets = texts_to_bytes(batch.column(2))
-        for low, high in slices(offsets, 2 << 20):
+        for low, high in slices(offsets, SLICE):
             own = data[offsets[low] : offsets[high]]
             at = offsets[low : high + 1] - offsets[low]
             text, starts, counts, keys = _pieces(own, at, length)
@@ -151,22 +170,45 @@ def _shared_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.nd
             use = np.flatnonzero((bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all(0))
             text, starts, sizes, keys = text[use], starts[use], counts[use] + length - 1, keys[use]
             ends = np.r_[0, np.cumsum(sizes)]
-            flat = own[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
             place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+            flat = own[place + np.repeat(starts, sizes)]
             weighted = mix((flat.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
             hashes = np.add.reduceat(weighted, ends[:-1]) if len(use) else keys
-            row = pa.array(low + text)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(row),
-                    batch.column(1).take(row),
-                    pa.array(starts - at[text]),
-                    pa.array(keys.view(np.int64)),
-                    pa.array(hashes.view(np.int64)),
-                    binary_column(flat, ends),
-                ],
-                names=["doc_id", "text_hash", "start", "key", "piece_hash", "piece"],
-            )
+            yield batch, low + text, starts - at[text], keys, hashes, flat, ends
+
+
+def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Where the pieces stand."""
+    for batch, row, start, keys, hashes, _, _ in _selected(batches, length, bitmap):
+        columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start)]
+        columns += [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "start", "key", "piece_hash"])
+
+
+def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Different pieces with their first and last document, made distinct over up to ``BUFFER`` bytes of them."""
+    buffer: list[pa.RecordBatch] = []
+    names = ["key", "piece_hash", "piece", "first_doc", "last_doc"]
+
+    def flush() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(buffer).combine_chunks()
+        keys, hashes, doc = (rows.column(c).to_numpy() for c in ("key", "piece_hash", "first_doc"))
+        order = np.lexsort((doc, hashes, keys))
+        new = np.flatnonzero(np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(hashes[order]) != 0)])
+        first, last = order[new], order[np.r_[new[1:], len(order)] - 1]
+        buffer.clear()
+        columns = [rows.column(c).combine_chunks().take(pa.array(first)) for c in names[:4]]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(doc[last])], names=names)
+
+    for batch, row, _, keys, hashes, flat, ends in _selected(batches, length, bitmap):
+        doc = batch.column(0).take(pa.array(row))
+        if len(row):
+            columns = [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64)), binary_column(flat, ends), doc, doc]
+            buffer.append(pa.RecordBatch.from_arrays(columns, names=names))
+        if sum(b.nbytes for b in buffer) > BUFFER:
+            yield flush()
+    if buffer:
+        yield flush()
 
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -184,32 +226,45 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         width *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave of several Burrows-Wheeler transforms, refined to ``depth`` characters.
+def transform(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Burrows-Wheeler transform over pairs: the two bytes before each suffix, and the row of the suffix they begin."""
+    rank = np.empty(len(text), np.int32)
+    rank[order] = np.arange(len(text), dtype=np.int32)
+    return np.roll(text, 2)[order].astype(np.uint16) << 8 | np.roll(text, 1)[order], np.roll(rank, 2)[order]
+
 
-    Returns, in the merged order, rows of the concatenated transforms and the
-    class of rows that have their first ``depth`` characters in common.
+def merge_transforms(transforms: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave of several transforms, refined to an even ``depth`` two bytes at a time.
+
+    Returns rows of the concatenated transforms in merged order and their
+    class: rows with the first ``depth`` bytes in common. Rows that are alone
+    in their class are left out as soon as they are: whatever precedes a
+    suffix that occurs once makes one that occurs once.
     """
-    letters = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    classes = np.zeros(len(letters), np.int32)
-    place, letter = np.arange(len(letters)), letters
-    for _ in range(depth):
-        # Rows that follow a letter stand, in their present order, where that letter's suffixes stand next.
+    base = np.cumsum([0, *(len(letters) for letters, _ in transforms)]).astype(np.int32)
+    letters = np.concatenate([letters for letters, _ in transforms])
+    before = np.concatenate([rows + b for (_, rows), b in zip(transforms, base, strict=False)])
+    rows, classes = np.arange(len(letters), dtype=np.int32), np.zeros(len(letters), np.int32)
+    for _ in range(0, depth, 2):
+        # Rows that follow a pair stand, in their present order, where that pair's suffixes stand next.
+        letter = letters[rows]
         order = np.argsort(letter, kind="stable")
-        source, letter, classes = source[order], letter[order], classes[order]
-        classes = np.cumsum(np.r_[False, (letter[1:] != letter[:-1]) | (classes[1:] != classes[:-1])], dtype=np.int32)
-        # Rows of one shard keep their order, so the interleave alone tells where each of them is.
-        place = np.argsort(source, kind="stable")
-        letter = np.empty_like(letters)
-        letter[place] = letters
-    rows = np.empty_like(place)
-    rows[place] = np.arange(len(place))
+        letter, classes, rows = letter[order], classes[order], before[rows[order]]
+        new = np.r_[True, (letter[1:] != letter[:-1]) | (classes[1:] != classes[:-1])][: len(rows)]
+        shared = ~(new & np.r_[new[1:], True][: len(rows)])
+        rows, classes = rows[shared], np.cumsum(new[shared], dtype=np.int32)
     return rows, classes
 
 
 def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
     """For runs of strings within pieces, the first document that has them."""
+    low, high = pdf.groupby("key")["first_doc"].transform("min"), pdf.groupby("key")["last_doc"].transform("max")
+    pdf = pdf[low < high]
+    spread = pdf.groupby(["key", "piece_hash"])
+    pdf = pdf.assign(first_doc=spread["first_doc"].transform("min"), last_doc=spread["last_doc"].transform("max"))
+    pdf = pdf.drop_duplicates(["key", "piece_hash"])
+    if pdf.empty:
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("key", "piece_hash", "skip", "strings", "first_doc")})
     sizes = pdf["piece"].map(len).to_numpy()
     shard = (np.cumsum(sizes + 1) - 1) // SHARD_BYTES
     texts, suffixes, transforms, base = [], [], [], 0
@@ -218,7 +273,7 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
         order = sorted_suffixes(text, length)
         texts.append(text)
         suffixes.append(order + base)
-        transforms.append(text[order - 1])
+        transforms.append(transform(text, order))
         base += len(text)
     rows, classes = merge_transforms(transforms, length)
     position = np.concatenate(suffixes)[rows]
@@ -227,9 +282,10 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
     inside = np.arange(base) + length <= np.repeat(begins[1:] - 1, sizes + 1)
     none = np.iinfo(np.int64).max
     document = np.where(inside, pdf["first_doc"].to_numpy()[piece], none)
-    lowest = np.minimum.reduceat(document[position], np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]]))
-    first = np.empty(base, np.int64)
-    first[position] = lowest[classes]
+    first = document.copy()
+    if len(position):
+        lowest = np.minimum.reduceat(document[position], np.flatnonzero(np.r_[True, classes[1:] != classes[:-1]]))
+        first[position] = lowest[classes - 1]
     first = np.where(inside, first, none)
     new = np.r_[True, (first[1:] != first[:-1]) | (piece[1:] != piece[:-1])]
     starts = np.flatnonzero(new)
@@ -269,7 +325,7 @@ def without_spans(text: Column | str, spans: Column | str) -> Column:
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where documents repeat strings of ``length`` bytes and more from earlier ones.
+    """Where documents repeat strings of ``length`` (an even number of) bytes and more from earlier ones.
 
     Returns ``doc_id, text_hash`` (of the text by ``xxhash64``) and ``spans``,
     an array of first bytes and ends that may overlap, for documents that have
@@ -278,23 +334,48 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     named = texts.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length))
-    places = stored(named.mapInArrow(lambda b: _shared_pieces(b, length, bitmap.value), PLACES), "pieces")
-    pieces = places.groupBy("key", "piece_hash", "piece").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    total = places.agg(F.count("*")).first()[0] * 1.5 * length
-    groups = int(total // GROUP_BYTES) + 1
+    places = named.mapInArrow(lambda b: _places(b, length, bitmap.value), PLACES)
+    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES)
+    total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = total // GROUP_BYTES + 1
     firsts = pieces.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         lambda pdf: _first_documents(pdf, length), "key long, piece_hash long, skip long, strings long, first_doc long"
     )
     begin = F.col("start") + F.col("skip")
     return (
-        places.drop("piece")
-        .join(stored(firsts, "firsts"), ["key", "piece_hash"])
+        places.join(stored(firsts, "firsts"), ["key", "piece_hash"])
         .where("first_doc < doc_id")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("strings") + length - 1).alias("stop"))).alias("spans"))
     )
 
 
+def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the spans of :func:`repeated_spans` as column ``_repeated``, null where there are none.
+
+    A bitmap of fixed size tells which documents surely have none; their
+    texts are not shuffled.
+    """
+    size = 1 << 24
+    spans = stored(spans, "spans")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    words = spans.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {size}) & 63 as int))")).alias("bits"))
+    found = words.toPandas()
+    bitmap = np.zeros(size >> 6, np.uint64)
+    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def has_spans(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False).astype(np.uint64)
+        return pa.array((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    marked = F.arrow_udf(has_spans, "boolean")(F.pmod(F.xxhash64(docs[id_col].cast("long")), F.lit(size)))
+    some = docs.where(marked)
+    key = (some[id_col].cast("long") == spans["doc_id"]) & (F.xxhash64(some[text_col]) == spans["text_hash"])
+    joined = some.join(spans, key, "left").select(*[some[c] for c in docs.columns], spans["spans"].alias("_repeated"))
+    return joined.unionByName(docs.where(~marked).withColumn("_repeated", F.lit(None).cast(spans.schema["spans"].dataType)))
+
+
 def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove strings of ``length`` bytes and more that earlier documents have.
 
@@ -302,10 +383,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     (maximal removed runs) and ``kept`` (the remaining bytes; a cut may fall
     within a character).
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    spans = repeated_spans(texts, length)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return (
-        texts.join(spans, ["doc_id", "text_hash"], "left")
-        .select("doc_id", without_spans("text", "spans").alias("result"))
+        with_spans(texts, repeated_spans(texts, length))
+        .select("doc_id", without_spans("text", "_repeated").alias("result"))
         .select("doc_id", "result.*")
     )

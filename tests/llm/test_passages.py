@@ -9,7 +9,7 @@ import pytest
 
 from eventlag.llm.decontaminate import contaminated_documents, tile
 from eventlag.llm.license_scan import scan_licenses
-from eventlag.llm.repeated_text import merge_transforms, remove_repeated_text, sorted_suffixes
+from eventlag.llm.repeated_text import merge_transforms, remove_repeated_text, sorted_suffixes, transform
 
 
 def without_repeats(docs, length=50):
@@ -47,11 +47,11 @@ def test_repeats_equal_a_plain_search(spark):
 def test_merged_transforms_are_in_order(spark):
     rng = np.random.default_rng(6)
     shards = [rng.integers(97, 99, n).astype(np.uint8) for n in (40, 1, 73)]
-    orders = [sorted_suffixes(s, 9) for s in shards]
-    rows, classes = merge_transforms([s[o - 1] for s, o in zip(shards, orders, strict=True)], 9)
-    starts = [np.take(s, np.arange(k, k + 9), mode="wrap").tobytes() for s, o in zip(shards, orders, strict=True) for k in o]
+    orders = [sorted_suffixes(s, 8) for s in shards]
+    rows, classes = merge_transforms([transform(s, o) for s, o in zip(shards, orders, strict=True)], 8)
+    starts = [np.take(s, np.arange(k, k + 8), mode="wrap").tobytes() for s, o in zip(shards, orders, strict=True) for k in o]
     merged = [starts[r] for r in rows]
-    assert merged == sorted(starts)
+    assert merged == sorted(s for s in starts if starts.count(s) > 1)
     assert [a == b for a, b in zip(merged, merged[1:], strict=False)] == (np.diff(classes) == 0).tolist()
 
 
