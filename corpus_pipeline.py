@@ -39,9 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without passages that earlier ones have; those with nothing left go."""
     found = with_spans(docs, repeated_spans(docs))
     # A cut may fall within a character, whose remaining bytes go too.
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_text(without_spans("text", "spans")["kept"]))
-    cut = found.withColumn("text", text).where("spans is null or trim(text) <> ''")
-    return cut.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(_text(without_spans("text", "_repeated")["kept"]))
+    cut = found.withColumn("text", text).where("_repeated is null or trim(text) <> ''")
+    return cut.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
 def _text(kept: Column) -> Column:
