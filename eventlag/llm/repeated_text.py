@@ -16,6 +16,10 @@ the input and never cross from one document to the next.
    are the intervals with a common prefix of n. No suffix is compared again.
    The smallest document of each class at depth ``length`` marks what later
    documents lose.
+4. Where a passage that many documents share begins or ends, its keys also
+   have each document's own text around it. Keys with more than
+   ``GROUP_BYTES`` of pieces are not merged in one place: their strings are
+   compared one by one, spread over all tasks.
 
 Defined cases: null and empty texts have nothing to remove. Rows that share an
 id don't remove text from each other. Rows without an id are kept whole and
@@ -29,7 +33,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlag.llm.storage import stored
@@ -41,7 +46,7 @@ RUN = 20
 CELL_BITS, RANGE_BITS = 27, 16
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
-#: Bytes of input whose pieces (a third of it or so) are merged at once, and bytes of a single shard.
+#: Bytes of input whose pieces (a third of it or so) are merged at once, also the most of one key; and bytes of a single shard.
 GROUP_BYTES, SHARD_BYTES = 2_000_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 20
@@ -172,8 +177,14 @@ def _selected(
             ends = np.r_[0, np.cumsum(sizes)]
             place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
             flat = own[place + np.repeat(starts, sizes)]
-            weighted = mix((flat.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
-            hashes = np.add.reduceat(weighted, ends[:-1]) if len(use) else keys
+            # In place: these arrays have eight bytes for each byte of the pieces.
+            weighted = flat.astype(np.uint64)
+            weighted += np.uint64(1)
+            weighted *= np.uint64(0x9E3779B97F4A7C15)
+            weighted += place.view(np.uint64)
+            del place
+            hashes = np.add.reduceat(mix(weighted), ends[:-1]) if len(use) else keys
+            del weighted
             yield batch, low + text, starts - at[text], keys, hashes, flat, ends
 
 
@@ -304,6 +315,23 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
+def _first_documents_by_string(pieces: DataFrame, length: int) -> DataFrame:
+    """What :func:`_first_documents` finds, by an aggregation over single strings that no key can crowd."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("skip")
+    strings = pieces.select("key", "piece_hash", "piece", "first_doc", "last_doc", at).withColumn(
+        "string", F.substring("piece", F.col("skip") + 1, F.lit(length))
+    )
+    shared = strings.groupBy("string").agg(F.min("first_doc").alias("first"), F.max("last_doc").alias("last")).where("first < last")
+    found = (
+        strings.drop("piece", "first_doc").join(shared.drop("last"), "string").where("first < last_doc")
+        .select("key", "piece_hash", F.col("skip").cast("long").alias("skip"), F.col("first").alias("first_doc")).distinct()
+    )
+    # Neighbouring strings with the same first document make one run.
+    place = F.row_number().over(Window.partitionBy("key", "piece_hash", "first_doc").orderBy("skip"))
+    runs = found.withColumn("run", F.col("skip") - place).groupBy("key", "piece_hash", "first_doc", "run")
+    return runs.agg(F.min("skip").alias("skip"), F.count("*").alias("strings")).select("key", "piece_hash", "skip", "strings", "first_doc")
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
@@ -335,15 +363,22 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     named = texts.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length))
     places = named.mapInArrow(lambda b: _places(b, length, bitmap.value), PLACES)
-    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES)
+    # Read three times, and needed only until the first documents are stored.
+    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES).persist(StorageLevel.DISK_ONLY)
+    sizes = pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+    # Few at any size: each stands for GROUP_BYTES of pieces.
+    crowded = stored(sizes.where(F.col("bytes") > GROUP_BYTES).select("key"), "crowded-keys")
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
-    firsts = pieces.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
+    merged = pieces.join(F.broadcast(crowded), "key", "left_anti").groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         lambda pdf: _first_documents(pdf, length), "key long, piece_hash long, skip long, strings long, first_doc long"
     )
+    firsts = merged.unionByName(_first_documents_by_string(pieces.join(F.broadcast(crowded), "key", "left_semi"), length))
+    firsts = stored(firsts, "firsts")
+    pieces.unpersist()
     begin = F.col("start") + F.col("skip")
     return (
-        places.join(stored(firsts, "firsts"), ["key", "piece_hash"])
+        places.join(firsts, ["key", "piece_hash"])
         .where("first_doc < doc_id")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("strings") + length - 1).alias("stop"))).alias("spans"))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from eventlag.llm import repeated_text
 from eventlag.llm.decontaminate import contaminated_documents, tile
 from eventlag.llm.license_scan import scan_licenses
 from eventlag.llm.repeated_text import merge_transforms, remove_repeated_text, sorted_suffixes, transform
@@ -44,6 +45,25 @@ def test_repeats_equal_a_plain_search(spark):
     assert got == without_repeats(docs)
 
 
+def test_a_passage_in_every_document_makes_no_large_group(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    own = lambda: "".join(rng.choice("abcdefgh") for _ in range(70))
+    passages = [own() for _ in range(2)]
+    docs = [(i, own() + passages[i % 7 == 0] + own()) for i in range(400)] + [(0, passages[0]), (None, passages[0])]
+    merge = repeated_text._first_documents
+
+    def noted(pdf, length):
+        (tmp_path / f"{pdf['key'].iloc[0]}").write_text(str(pdf.groupby("key")["piece"].agg(lambda p: p.map(len).sum()).max()))
+        return merge(pdf, length)
+
+    monkeypatch.setattr(repeated_text, "_first_documents", noted)
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", 3000)
+    rows = remove_repeated_text(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = sorted((tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in rows), key=str)
+    assert got == without_repeats(docs)
+    assert 0 < max(int(p.read_text()) for p in tmp_path.iterdir()) <= 3000
+
+
 def test_merged_transforms_are_in_order(spark):
     rng = np.random.default_rng(6)
     shards = [rng.integers(97, 99, n).astype(np.uint8) for n in (40, 1, 73)]
