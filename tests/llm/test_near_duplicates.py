@@ -7,10 +7,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from eventlag.llm.cap_join import near_duplicate_vectors
 from eventlag.llm.graph import connected_components
-from eventlag.llm.minhash_dedup import near_duplicates
+from eventlag.llm.minhash_dedup import BANDS, ROWS, _likely, _odd_sketch, near_duplicates
 
 
 def smallest_reachable(nodes, links):
@@ -33,6 +34,16 @@ def test_components_of_chains_and_stars(spark):
     assert {r["node"]: r["component"] for r in got} == {n: c for n, c in want.items() if n != c}
 
 
+def test_sketches_end_similar_pairs_very_rarely():
+    # At similarity 0.8, more than 41 of the 96 samples differ once in many million pairs only.
+    samples = np.random.default_rng(10).integers(0, 1 << 62, (200, BANDS * ROWS)).astype(np.uint64)
+    others = samples.copy()
+    others[:, :41] += np.uint64(1)
+    a, b = ([row.tobytes() for row in _odd_sketch(s)] for s in (samples, others))
+    pairs = pd.DataFrame({"a": range(200), "b": range(200), "sketch_a": a, "sketch_b": b})
+    assert sum(map(len, _likely([pairs], 0.8))) >= 180
+
+
 def copies_of_copies(rng, n, words=60):
     """Texts made by changing a few words of an earlier one, so that similarities spread around the threshold."""
     texts = [[f"w{rng.randrange(5000)}" for _ in range(words)]]
