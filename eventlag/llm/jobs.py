@@ -55,7 +55,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles."""
-    return near_duplicates(_table(spark, data_dir, "documents"), width=4)
+    return near_duplicates(_table(spark, data_dir, "documents"), width=4).drop("text_hash")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ SKETCH_MARGIN = 0.27
 #: Members of one bucket that one task compares at once with as many others.
 BLOCK = 1000
 
-SIGNATURES = "doc_id long, n_shingles long, s1 long, s2 long, bands array<long>, sketch binary"
+SIGNATURES = "doc_id long, text_hash long, n_shingles long, s1 long, s2 long, bands array<long>, sketch binary"
 
 
 def _minhash(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,13 +97,14 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(low, high - low),
+                    batch.column(2).slice(low, high - low),
                     pa.array(size),
                     pa.array(key[0]),
                     pa.array(key[1]),
                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count * BANDS)].astype(np.int32)), bands.ravel()),
                     binary_column(sketch.ravel(), np.r_[0, np.cumsum(count * (SKETCH_BITS // 8))]),
                 ],
-                names=["doc_id", "n_shingles", "s1", "s2", "bands", "sketch"],
+                names=["doc_id", "text_hash", "n_shingles", "s1", "s2", "bands", "sketch"],
             )
 
 
@@ -213,12 +214,12 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
-    Returns one row per input row: ``doc_id, n_shingles, component_id`` (the
-    smallest id reachable by links, itself included) and ``kept`` (it is that
-    smallest id). See the module's text for the defined cases.
+    Returns one row per input row: ``doc_id, text_hash`` (by ``xxhash64``),
+    ``n_shingles, component_id`` (the smallest id reachable by links, itself
+    included) and ``kept`` (it is that smallest id). See the module's text for the defined cases.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(texts.mapInArrow(partial(_signatures, width=width), SIGNATURES), "signatures")
+    signed = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(partial(_signatures, width=width), SIGNATURES), "signatures")
 
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("s1", "s2").agg(F.min("doc_id").alias("node"))
@@ -297,6 +298,7 @@ def near_duplicates(
         .join(groups, "node", "left")
         .select(
             "doc_id",
+            "text_hash",
             "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id"),
         )

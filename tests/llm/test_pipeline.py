@@ -54,3 +54,11 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_copy_does_not_take_other_texts_with_its_id(spark):
+    rng = random.Random(11)
+    first, other = text(rng), text(rng)
+    docs = spark.createDataFrame([(1, first, "a"), (2, first, "b"), (2, other, "c")], "doc_id long, text string, text_hash string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, first), (2, other)]
