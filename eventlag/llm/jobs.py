@@ -14,8 +14,10 @@ from eventlag.llm.decontaminate import contaminated_documents
 from eventlag.llm.kneser_ney import score_toxicity
 from eventlag.llm.language_svm import identify_languages
 from eventlag.llm.license_scan import scan_licenses
+from eventlag.llm.line_dedup import drop_common_lines
 from eventlag.llm.minhash_dedup import near_duplicates
 from eventlag.llm.repeated_text import remove_repeated_text
+from eventlag.llm.token_alignment import align_tokens, vocabulary_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +102,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_text(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without lines that five documents or more have."""
+    return drop_common_lines(_table(spark, data_dir, "documents"), min_chars=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary match in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"), *vocabulary_files(tokenizer_dir))
