@@ -33,7 +33,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +48,9 @@ PIECE = 64
 #: Bytes of input whose pieces (a third of it or so) are merged at once, also the most of one key; and bytes of a single shard.
 GROUP_BYTES, SHARD_BYTES = 2_000_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
-SLICE = 1 << 20
+SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
-BUFFER = 1 << 25
+BUFFER = 1 << 22
 #: Ends a piece within a shard; no UTF-8 text has this byte.
 END = 255
 
@@ -363,8 +362,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     named = texts.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length))
     places = named.mapInArrow(lambda b: _places(b, length, bitmap.value), PLACES)
-    # Read three times, and needed only until the first documents are stored.
-    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES).persist(StorageLevel.DISK_ONLY)
+    # Read three times.
+    pieces = stored(named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES), "pieces")
     sizes = pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
     # Few at any size: each stands for GROUP_BYTES of pieces.
     crowded = stored(sizes.where(F.col("bytes") > GROUP_BYTES).select("key"), "crowded-keys")
@@ -375,7 +374,6 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     )
     firsts = merged.unionByName(_first_documents_by_string(pieces.join(F.broadcast(crowded), "key", "left_semi"), length))
     firsts = stored(firsts, "firsts")
-    pieces.unpersist()
     begin = F.col("start") + F.col("skip")
     return (
         places.join(firsts, ["key", "piece_hash"])
