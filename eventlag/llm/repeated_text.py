@@ -17,9 +17,11 @@ the input and never cross from one document to the next.
    The smallest document of each class at depth ``length`` marks what later
    documents lose.
 4. Where a passage that many documents share begins or ends, its keys also
-   have each document's own text around it. Keys with more than
-   ``GROUP_BYTES`` of pieces are not merged in one place: their strings are
-   compared one by one, spread over all tasks.
+   have each document's own text around it. Pieces of keys that would have more
+   than ``GROUP_BYTES`` of them are cut into single strings, each its own key,
+   which spread over all groups and are merged there like the others. Which
+   keys these are is estimated from one document in ``SAMPLE``; the result is
+   the same whichever way a piece goes.
 
 Defined cases: null and empty texts have nothing to remove. Rows that share an
 id don't remove text from each other. Rows without an id are kept whole and
@@ -33,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.llm.storage import stored
@@ -50,7 +52,9 @@ GROUP_BYTES, SHARD_BYTES = 2_000_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
-BUFFER = 1 << 22
+BUFFER = 1 << 24
+#: One document in so many shows which keys have too many pieces.
+SAMPLE = 32
 #: Ends a piece within a shard; no UTF-8 text has this byte.
 END = 255
 
@@ -161,7 +165,7 @@ PIECES = "key long, piece_hash long, piece binary, first_doc long, last_doc long
 
 
 def _selected(
-    batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray
+    batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray, crowded: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Pieces whose key other documents may have too: row, first byte, key, hash, and their text with offsets."""
     for batch in batches:
@@ -172,7 +176,12 @@ def _selected(
             text, starts, counts, keys = _pieces(own, at, length)
             cells = _cells(keys)
             use = np.flatnonzero((bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all(0))
-            text, starts, sizes, keys = text[use], starts[use], counts[use] + length - 1, keys[use]
+            # Pieces of crowded keys become single strings.
+            single = np.isin(keys[use], crowded)
+            parts = np.where(single, counts[use], 1)
+            use, single = np.repeat(use, parts), np.repeat(single, parts)
+            part = np.arange(len(use)) - np.repeat(np.cumsum(parts) - parts, parts)
+            text, starts, sizes, keys = text[use], starts[use] + part, np.where(single, 1, counts[use]) + length - 1, keys[use]
             ends = np.r_[0, np.cumsum(sizes)]
             place = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
             flat = own[place + np.repeat(starts, sizes)]
@@ -184,18 +193,19 @@ def _selected(
             del place
             hashes = np.add.reduceat(mix(weighted), ends[:-1]) if len(use) else keys
             del weighted
+            keys = np.where(single, mix(hashes), keys)
             yield batch, low + text, starts - at[text], keys, hashes, flat, ends
 
 
-def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Where the pieces stand."""
-    for batch, row, start, keys, hashes, _, _ in _selected(batches, length, bitmap):
+    for batch, row, start, keys, hashes, _, _ in _selected(batches, length, bitmap, crowded):
         columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(start)]
         columns += [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64))]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "start", "key", "piece_hash"])
 
 
-def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Different pieces with their first and last document, made distinct over up to ``BUFFER`` bytes of them."""
     buffer: list[pa.RecordBatch] = []
     names = ["key", "piece_hash", "piece", "first_doc", "last_doc"]
@@ -210,7 +220,7 @@ def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.
         columns = [rows.column(c).combine_chunks().take(pa.array(first)) for c in names[:4]]
         return pa.RecordBatch.from_arrays([*columns, pa.array(doc[last])], names=names)
 
-    for batch, row, _, keys, hashes, flat, ends in _selected(batches, length, bitmap):
+    for batch, row, _, keys, hashes, flat, ends in _selected(batches, length, bitmap, crowded):
         doc = batch.column(0).take(pa.array(row))
         if len(row):
             columns = [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64)), binary_column(flat, ends), doc, doc]
@@ -221,6 +231,13 @@ def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.
         yield flush()
 
 
+def _piece_sizes(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Key, hash and bytes of pieces."""
+    for _, _, _, keys, hashes, _, ends in _selected(batches, length, bitmap, np.zeros(0, np.uint64)):
+        columns = [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(np.diff(ends))]
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "piece_hash", "bytes"])
+
+
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of a circular text in the order of their next ``depth`` bytes at least."""
     rank, width = np.zeros(len(text), np.int64), 7
@@ -314,23 +331,6 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def _first_documents_by_string(pieces: DataFrame, length: int) -> DataFrame:
-    """What :func:`_first_documents` finds, by an aggregation over single strings that no key can crowd."""
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("skip")
-    strings = pieces.select("key", "piece_hash", "piece", "first_doc", "last_doc", at).withColumn(
-        "string", F.substring("piece", F.col("skip") + 1, F.lit(length))
-    )
-    shared = strings.groupBy("string").agg(F.min("first_doc").alias("first"), F.max("last_doc").alias("last")).where("first < last")
-    found = (
-        strings.drop("piece", "first_doc").join(shared.drop("last"), "string").where("first < last_doc")
-        .select("key", "piece_hash", F.col("skip").cast("long").alias("skip"), F.col("first").alias("first_doc")).distinct()
-    )
-    # Neighbouring strings with the same first document make one run.
-    place = F.row_number().over(Window.partitionBy("key", "piece_hash", "first_doc").orderBy("skip"))
-    runs = found.withColumn("run", F.col("skip") - place).groupBy("key", "piece_hash", "first_doc", "run")
-    return runs.agg(F.min("skip").alias("skip"), F.count("*").alias("strings")).select("key", "piece_hash", "skip", "strings", "first_doc")
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
@@ -361,18 +361,18 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     named = texts.where("doc_id is not null")
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length))
-    places = named.mapInArrow(lambda b: _places(b, length, bitmap.value), PLACES)
-    # Read three times.
-    pieces = stored(named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value), PIECES), "pieces")
-    sizes = pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+    some = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    sizes = some.mapInArrow(lambda b: _piece_sizes(b, length, bitmap.value), "key long, piece_hash long, bytes long").distinct()
     # Few at any size: each stands for GROUP_BYTES of pieces.
-    crowded = stored(sizes.where(F.col("bytes") > GROUP_BYTES).select("key"), "crowded-keys")
+    full = sizes.groupBy("key").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") * SAMPLE > GROUP_BYTES).select("key").toPandas()
+    crowded = full["key"].to_numpy(np.int64).view(np.uint64)
+    places = named.mapInArrow(lambda b: _places(b, length, bitmap.value, crowded), PLACES)
+    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value, crowded), PIECES)
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
-    merged = pieces.join(F.broadcast(crowded), "key", "left_anti").groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
+    firsts = pieces.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         lambda pdf: _first_documents(pdf, length), "key long, piece_hash long, skip long, strings long, first_doc long"
     )
-    firsts = merged.unionByName(_first_documents_by_string(pieces.join(F.broadcast(crowded), "key", "left_semi"), length))
     firsts = stored(firsts, "firsts")
     begin = F.col("start") + F.col("skip")
     return (

@@ -58,6 +58,7 @@ def test_a_passage_in_every_document_makes_no_large_group(spark, tmp_path, monke
 
     monkeypatch.setattr(repeated_text, "_first_documents", noted)
     monkeypatch.setattr(repeated_text, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(repeated_text, "SAMPLE", 1)
     rows = remove_repeated_text(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     got = sorted((tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in rows), key=str)
     assert got == without_repeats(docs)
