@@ -169,11 +169,12 @@ def _window_mean(series: Column, field: str, lo: Column, hi: Column) -> Column:
 
 def baselines(events_series: DataFrame, months: int = BASELINE_MONTHS) -> DataFrame:
     """Mean rate and monthly tax over [anchor - months, anchor), nulls skipped."""
-    out = _with_baselines(events_series, months)
+    out = with_baselines(events_series, months)
     return out.select(*EVENT_KEY, "anchor_date", "rate_baseline", "tax_baseline")
 
 
-def _with_baselines(events_series: DataFrame, months: int | Column) -> DataFrame:
+def with_baselines(events_series: DataFrame, months: int | Column = BASELINE_MONTHS) -> DataFrame:
+    """Add each event's ``rate_baseline`` and ``tax_baseline``."""
     anchor = F.col("anchor_date")
     lo = F.add_months(anchor, -months)
     series = F.col("series")
@@ -213,7 +214,7 @@ def lag_responses(
     A lag with no panel month gives no row. unemp_change is in points;
     tax_change in percent of a positive baseline.
     """
-    out = _explode_lags(_with_baselines(events_series, months), horizon)
+    out = _explode_lags(with_baselines(events_series, months), horizon)
     return out.select(*EVENT_KEY, *keep, "lag", "unemp_change", "tax_change")
 
 
@@ -225,7 +226,7 @@ def build_events(events: DataFrame, series: DataFrame, horizon: int = HORIZON) -
     """
     es = with_series(events, series)
     per_event = with_fall_onset(with_rise_onset(es))
-    out = _explode_lags(_with_baselines(per_event, BASELINE_MONTHS), horizon)
+    out = _explode_lags(with_baselines(per_event, BASELINE_MONTHS), horizon)
     return out.select(
         *EVENT_KEY,
         F.col("anchor_date").alias("index_start"),

@@ -15,6 +15,8 @@ timestamp's first delivery.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,6 +153,20 @@ def index_monthly(quotes: DataFrame) -> DataFrame:
     )
 
 
+def closes_as_of(quotes: DataFrame, moments: dict[str, dt.datetime]) -> DataFrame:
+    """Month-end closes as they stood at several moments, from one aggregation of the raw quotes.
+
+    Quotes count that had arrived before the moment. Returns ``moment`` (its
+    name), ``symbol, date, close``.
+    """
+    valid = _validated(quotes).where(F.col("symbol").isNotNull() & F.col("close").isNotNull())
+    keyed = valid.select("symbol", "quoted_at", "received_at", "close", _latest_first_delivery("quoted_at", "quote_id").alias("_k"))
+    known = {name: F.when(F.col("received_at") < F.lit(moment).cast("timestamp_ntz"), F.col("_k")) for name, moment in moments.items()}
+    closes = keyed.groupBy("symbol", month_start("quoted_at").alias("date")).agg(*[F.max_by("close", k).alias(name) for name, k in known.items()])
+    cells = F.array(*[F.struct(F.lit(name).alias("moment"), F.col(f"`{name}`").alias("close")) for name in moments])
+    return closes.select("symbol", "date", F.inline(cells)).where("close is not null").select("moment", "symbol", "date", "close")
+
+
 def late_quote_impact(quotes: DataFrame, max_delay_days: int = 2) -> DataFrame:
     """Month-end closes that change once late quotes are counted.
 
@@ -218,6 +234,7 @@ def active_symbols(clean: DataFrame) -> DataFrame:
 __all__ = [
     "active_symbols",
     "clean_quotes",
+    "closes_as_of",
     "dedup_first_quote",
     "feed_quality",
     "index_monthly",

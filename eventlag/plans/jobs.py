@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, receipts, reports, stats, studies
+from eventlag.operators import align, correlation, episodes, events, quality, quotes, rates, receipts, recovery, regression, reports, single, stats, studies
 from eventlag.operators.daily import daily_fall_episodes as _daily_fall
+from eventlag.plans.export import export_passing
+from eventlag.plans.snapshots import catalog_snapshots, change_log
 from eventlag.plans.study import Study
 from eventlag.session import output_root
+from eventlag.sources.files import EventExport
 from eventlag.sources.raw import INPUT_TABLES, read_table
 from eventlag.sources.tables import VersionedTable
 from eventlag.streaming import feeds
@@ -333,9 +336,50 @@ def symbol_daily_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.quote_drawdowns(quotes.dedup_first_quote(s.clean_quotes), s.symbol_episodes)
 
 
+def national_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study on one typical series, the monthly medians over all areas."""
+    s = Study(spark, data_dir)
+    root = output_root(spark, data_dir)
+    panel = VersionedTable(spark, f"{root}/national_panel").replace(single.typical_series(s.panel))
+    rows = single.build_events(panel, s.periods).checkpoint()
+    if rows.isEmpty():
+        raise RuntimeError("the event table is empty: the typical series has no downturn events")
+    table = VersionedTable(spark, f"{root}/national_events").replace(rows)
+    return stats.with_ttests(stats.event_study_stats(table, by=("lag",))).select("lag", *stats.STAT_COLUMNS, "p_unemp", "p_tax")
+
+
+def event_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of events whose index, rate and tax revenue have not yet regained their level, by month."""
+    return recovery.recovery_curve(recovery.recovery_times(Study(spark, data_dir).events_series))
+
+
+def guarded_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the event tables of areas that pass their checks; the others keep their earlier export."""
+    s = Study(spark, data_dir)
+    return export_passing(s.build_events, s.panel, EventExport(spark, f"{output_root(spark, data_dir)}/event_export"))
+
+
+def event_table_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table exported as CSV in place of an earlier export, and read back."""
+    return EventExport(spark, f"{output_root(spark, data_dir)}/event_csv").replace(Study(spark, data_dir).build_events)
+
+
+def event_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that each year's arrivals added, changed or removed, written as a table."""
+    fetched = read_table(spark, data_dir, "payloads").select(F.year("fetched_at").alias("year")).where("year is not null").distinct()
+    years = sorted(r["year"] for r in fetched.collect())
+    snapshots = catalog_snapshots(spark, data_dir, years).checkpoint()
+    return VersionedTable(spark, f"{output_root(spark, data_dir)}/event_changes").replace(change_log(snapshots, years))
+
+
 # ---------------------------------------------------------------- correlation
 
 
+def distributed_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint effect of the last twelve months' downturn flags on each response change."""
+    return regression.distributed_lags(Study(spark, data_dir).panel)
+
+
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and lag 1..12: correlation of the lagged flag with each change."""
     return correlation.lagged_correlation(Study(spark, data_dir).correlation_by_lag)
@@ -489,11 +533,16 @@ def materialize_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+def _landed(data_dir: str, name: str) -> str:
+    """A pattern that matches a table's path only, be it one file or a folder of files."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def quotes_stream_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end closes maintained from the quote feed read as a stream."""
     root = output_root(spark, data_dir)
     return feeds.quotes_monthly_close_stream(
-        spark, data_dir, f"{root}/stream_tables", f"{root}/stream_checkpoints", file_glob="quotes.parquet"
+        spark, _landed(data_dir, "quotes"), f"{root}/stream_tables", f"{root}/stream_checkpoints"
     )
 
 
@@ -501,5 +550,5 @@ def payload_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rate table maintained from payloads read as a stream."""
     root = output_root(spark, data_dir)
     return feeds.payload_rate_stream(
-        spark, data_dir, f"{root}/stream_tables", f"{root}/stream_checkpoints", file_glob="payloads.parquet"
+        spark, _landed(data_dir, "payloads"), f"{root}/stream_tables", f"{root}/stream_checkpoints"
     )

@@ -60,7 +60,13 @@ class VersionedTable:
     def read(self) -> DataFrame | None:
         """The latest committed version, or None when nothing is committed."""
         v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self._version_path(v))
+        return None if v is None else self._load(self._version_path(v))
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.write.mode("errorifexists").parquet(path)
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame, follows: str | None = None) -> DataFrame:
         """Commit ``df`` as the whole new content; returns the committed table.
@@ -71,14 +77,14 @@ class VersionedTable:
         """
         version = _new_version()
         path = self._version_path(version)
-        df.write.mode("errorifexists").parquet(path)
+        self._save(df, path)
         if follows is not None and self.current_version() != follows:
             raise ConcurrentWrite(f"{self.root} changed while version {version} was written")
         commit = self.spark.createDataFrame([(version,)], "version STRING").select(
             "version", F.current_timestamp().alias("committed_at")
         )
         commit.coalesce(1).write.mode("append").json(self._commits)
-        return self.spark.read.parquet(path)
+        return self._load(path)
 
     def upsert(self, new: DataFrame, key: Sequence[str]) -> DataFrame:
         """Rows of ``new`` replace rows with the same key; other rows are kept.
@@ -89,7 +95,7 @@ class VersionedTable:
         version = self.current_version()
         if version is None:
             return self.replace(new)
-        current = self.spark.read.parquet(self._version_path(version))
+        current = self._load(self._version_path(version))
         rest = [c for c in new.columns if c not in key]
         both = current.select(*new.columns).withColumn("_src", F.lit(0)).unionByName(
             new.withColumn("_src", F.lit(1))

@@ -4,7 +4,7 @@ Both streams keep exactly the batch result whatever the arrival order or
 batch split, because the state they keep is an order-independent pick:
 
 * quotes: per (symbol, month) the valid row with the greatest
-  (quoted_at, -quote_id), i.e. the month's last timestamp, first delivery;
+  (quoted_at, least quote_id), i.e. the month's last timestamp, first delivery;
 * payloads: per (series_id, month) the non-missing value from the greatest
   (fetched_at, payload_id).
 
@@ -43,10 +43,11 @@ def quotes_monthly_close_stream(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Maintain month-end closes per symbol from quote files arriving in folder ``source``.
+    """Maintain month-end closes per symbol from quote files arriving in ``source``.
 
-    ``file_glob`` optionally restricts which file names in the folder belong
-    to the feed.
+    ``source`` is a folder or a pattern of files and folders.
+
+    ``file_glob`` optionally restricts which file names in it belong to the feed.
     Runs the stream until all available files are processed and returns the
     current monthly table (symbol, date, close, last_quoted_at).
     """
@@ -64,7 +65,7 @@ def quotes_monthly_close_stream(
     )
 
     valid = qt.clean_quotes(raw)
-    order = F.struct(F.col("quoted_at"), -F.col("quote_id"))
+    order = F.struct(F.col("quoted_at"), F.bitwise_not("quote_id"))
     monthly = valid.groupBy("symbol", month_start("quoted_at").alias("date")).agg(
         F.max_by(F.struct("close", "quoted_at"), order).alias("w")
     )
@@ -90,7 +91,7 @@ def payload_rate_stream(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Maintain the monthly rate table from payload files arriving in ``source``.
+    """Maintain the monthly rate table from payload files arriving in ``source``, a folder or a pattern.
 
     The latest fetch (fetched_at, then payload_id) wins per series and
     month, whatever order payloads arrive in. Returns (series_id, date, rate).
