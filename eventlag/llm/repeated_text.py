@@ -4,6 +4,8 @@ Every byte covered by a string of ``length`` bytes that also starts in a
 document with a smaller id is removed. Strings are compared as UTF-8 bytes of
 the input and never cross from one document to the next.
 
+0. A text that an earlier document has whole is removed whole, and takes no part
+   in the rest: whatever it has, the earlier document has too.
 1. Each string has a key: the smallest hash among its short byte runs. Equal
    strings have equal keys, and neighbouring strings mostly share one, so a
    text falls into short pieces of one key each.
@@ -48,7 +50,7 @@ CELL_BITS, RANGE_BITS = 27, 16
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
 #: Bytes of input whose pieces (a third of it or so) are merged at once, also the most of one key; and bytes of a single shard.
-GROUP_BYTES, SHARD_BYTES = 2_000_000, 1 << 17
+GROUP_BYTES, SHARD_BYTES = 1_000_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
@@ -133,7 +135,7 @@ def _marks(cells: np.ndarray) -> np.ndarray:
     return np.packbits(np.stack([counts > 0, counts > 1]), axis=1, bitorder="little")
 
 
-def _repeated_keys(texts: DataFrame, length: int) -> np.ndarray:
+def _repeated_keys(texts: DataFrame, length: int, tasks: int) -> np.ndarray:
     """Bitmaps of the key cells that occur in two documents and more."""
 
     def mark(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -151,7 +153,7 @@ def _repeated_keys(texts: DataFrame, length: int) -> np.ndarray:
     kind = "range int, cells binary"
     ranges = texts.select("text").mapInArrow(lambda b: _key_ranges(b, length), kind)
     # Marks are made over at most about a thousand tasks at a time, and then merged.
-    parts = F.pmod(F.spark_partition_id(), F.lit(texts.rdd.getNumPartitions() // 1000 + 1))
+    parts = F.pmod(F.spark_partition_id(), F.lit(tasks // 1000 + 1))
     marked = ranges.withColumn("part", parts).groupBy("range", "part").applyInPandas(mark, kind)
     repeated = marked.groupBy("range").applyInPandas(merge, kind).toPandas()
     bitmap = np.zeros((2 << CELL_BITS - RANGE_BITS, 1 << RANGE_BITS - 3), np.uint8)
@@ -359,8 +361,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     any.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    named = texts.where("doc_id is not null")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length))
+    named = texts.where("doc_id is not null").withColumn("second_hash", F.xxhash64(F.lit("second"), "text"))
+    copied = named.groupBy("text_hash", "second_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    marked = named.join(stored(copied.drop("last"), "copied-texts"), ["text_hash", "second_hash"], "left")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
+    copies = marked.where((F.col("doc_id") > F.col("first")) & (F.octet_length("text") >= length))
+    named = marked.where("first is null or doc_id = first").select("doc_id", "text_hash", "text")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length, docs.rdd.getNumPartitions()))
     some = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
     sizes = some.mapInArrow(lambda b: _piece_sizes(b, length, bitmap.value), "key long, piece_hash long, bytes long").distinct()
     # Few at any size: each stands for GROUP_BYTES of pieces.
@@ -375,12 +382,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     )
     firsts = stored(firsts, "firsts")
     begin = F.col("start") + F.col("skip")
-    return (
+    parts = (
         places.join(firsts, ["key", "piece_hash"])
         .where("first_doc < doc_id")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("strings") + length - 1).alias("stop"))).alias("spans"))
     )
+    return parts.unionByName(copies.select("doc_id", "text_hash", whole.alias("spans")).distinct())
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

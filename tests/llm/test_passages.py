@@ -40,6 +40,7 @@ def test_repeats_equal_a_plain_search(spark):
         parts = [rng.choice(passages)[rng.randrange(30) : rng.randrange(50, 90)] for _ in range(4)]
         docs.append((i, "".join(rng.choice("xyz\0") for _ in range(rng.randrange(30))).join(parts)))
     docs += [(60, None), (61, ""), (62, "a" * 400), (63, "b" + "a" * 150), (64, passages[0]), (64, passages[0]), (None, passages[0])]
+    docs += [(70, docs[3][1]), (71, docs[3][1]), (72, "short"), (73, "short"), (74, None)]
     rows = remove_repeated_text(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     got = sorted((tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in rows), key=str)
     assert got == without_repeats(docs)
