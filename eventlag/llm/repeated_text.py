@@ -20,7 +20,7 @@ the input and never cross from one document to the next.
    documents lose.
 4. Where a passage that many documents share begins or ends, its keys also
    have each document's own text around it. Pieces of keys that would have more
-   than ``GROUP_BYTES`` of them are cut into single strings, each its own key,
+   than ``KEY_BYTES`` of them are cut into single strings, each its own key,
    which spread over all groups and are merged there like the others. Which
    keys these are is estimated from one document in ``SAMPLE``; the result is
    the same whichever way a piece goes.
@@ -49,12 +49,12 @@ RUN = 20
 CELL_BITS, RANGE_BITS = 27, 16
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
-#: Bytes of input whose pieces (a third of it or so) are merged at once, also the most of one key; and bytes of a single shard.
-GROUP_BYTES, SHARD_BYTES = 1_000_000, 1 << 17
+#: Bytes of pieces of one key at most, bytes of input whose pieces are merged at once, and bytes of a single shard.
+KEY_BYTES, GROUP_BYTES, SHARD_BYTES = 1_000_000, 400_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
-BUFFER = 1 << 24
+BUFFER = 1 << 23
 #: One document in so many shows which keys have too many pieces.
 SAMPLE = 32
 #: Ends a piece within a shard; no UTF-8 text has this byte.
@@ -212,15 +212,18 @@ def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.
     buffer: list[pa.RecordBatch] = []
     names = ["key", "piece_hash", "piece", "first_doc", "last_doc"]
 
-    def flush() -> pa.RecordBatch:
+    def flush() -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(buffer).combine_chunks()
         keys, hashes, doc = (rows.column(c).to_numpy() for c in ("key", "piece_hash", "first_doc"))
         order = np.lexsort((doc, hashes, keys))
         new = np.flatnonzero(np.r_[True, (np.diff(keys[order]) != 0) | (np.diff(hashes[order]) != 0)])
         first, last = order[new], order[np.r_[new[1:], len(order)] - 1]
         buffer.clear()
-        columns = [rows.column(c).combine_chunks().take(pa.array(first)) for c in names[:4]]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(doc[last])], names=names)
+        # In small batches, which take little memory on their way.
+        for low in range(0, len(first), 1 << 14):
+            some = slice(low, low + (1 << 14))
+            columns = [rows.column(c).combine_chunks().take(pa.array(first[some])) for c in names[:4]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(doc[last[some]])], names=names)
 
     for batch, row, _, keys, hashes, flat, ends in _selected(batches, length, bitmap, crowded):
         doc = batch.column(0).take(pa.array(row))
@@ -228,9 +231,9 @@ def _distinct_pieces(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.
             columns = [pa.array(keys.view(np.int64)), pa.array(hashes.view(np.int64)), binary_column(flat, ends), doc, doc]
             buffer.append(pa.RecordBatch.from_arrays(columns, names=names))
         if sum(b.nbytes for b in buffer) > BUFFER:
-            yield flush()
+            yield from flush()
     if buffer:
-        yield flush()
+        yield from flush()
 
 
 def _piece_sizes(batches: Iterator[pa.RecordBatch], length: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -370,8 +373,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length, docs.rdd.getNumPartitions()))
     some = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
     sizes = some.mapInArrow(lambda b: _piece_sizes(b, length, bitmap.value), "key long, piece_hash long, bytes long").distinct()
-    # Few at any size: each stands for GROUP_BYTES of pieces.
-    full = sizes.groupBy("key").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") * SAMPLE > GROUP_BYTES).select("key").toPandas()
+    # Few at any size: each stands for KEY_BYTES of pieces.
+    full = sizes.groupBy("key").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") * SAMPLE > KEY_BYTES).select("key").toPandas()
     crowded = full["key"].to_numpy(np.int64).view(np.uint64)
     places = named.mapInArrow(lambda b: _places(b, length, bitmap.value, crowded), PLACES)
     pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value, crowded), PIECES)

@@ -58,6 +58,7 @@ def test_a_passage_in_every_document_makes_no_large_group(spark, tmp_path, monke
         return merge(pdf, length)
 
     monkeypatch.setattr(repeated_text, "_first_documents", noted)
+    monkeypatch.setattr(repeated_text, "KEY_BYTES", 3000)
     monkeypatch.setattr(repeated_text, "GROUP_BYTES", 3000)
     monkeypatch.setattr(repeated_text, "SAMPLE", 1)
     rows = remove_repeated_text(spark.createDataFrame(docs, "doc_id long, text string")).collect()
