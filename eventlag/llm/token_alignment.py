@@ -111,16 +111,24 @@ def closed_groups(tokens: Tokens) -> Groups:
     """Groups of tokens that begin and end at common boundaries."""
     if not len(tokens.a):
         return NO_GROUPS
-    common = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)
+    # Ends are marks on the bytes, so that counting up to a byte takes the place of sorting and searching.
+    first = min(tokens.a_ends[0], tokens.b_ends[0])
+    a_ends, b_ends = tokens.a_ends - first, tokens.b_ends - first
+    a_marks, b_marks = np.zeros((2, a_ends[-1] + 1), bool)
+    a_marks[a_ends] = b_marks[b_ends] = True
+    a_before, b_before = np.cumsum(a_marks) - a_marks, np.cumsum(b_marks) - b_marks
     # Each stretch between neighbouring ends lies in one token of either side: one link.
-    ends = np.union1d(tokens.a_ends, tokens.b_ends)
-    linked = tokens.a[np.searchsorted(tokens.a_ends, ends)] * PAIR + tokens.b[np.searchsorted(tokens.b_ends, ends)]
-    pairs, times = np.unique(linked, return_counts=True)
-    a_group, b_group = np.searchsorted(common, tokens.a_ends), np.searchsorted(common, tokens.b_ends)
-    a_last, b_last = np.r_[a_group[1:] != a_group[:-1], True], np.r_[b_group[1:] != b_group[:-1], True]
-    marked = np.r_[tokens.a + (a_last << 16), tokens.b + (b_last << 17)]
-    order = np.argsort(np.r_[a_group * 2, b_group * 2 + 1], kind="stable")
-    text = b"".join(map(_decimals().__getitem__, marked[order].tolist()))[:-1]
+    ends, common = np.flatnonzero(a_marks | b_marks), np.flatnonzero(a_marks & b_marks)
+    pairs, times = np.unique(tokens.a[a_before[ends]] * PAIR + tokens.b[b_before[ends]], return_counts=True)
+    # A group's tokens of the first side come after all tokens of the groups before it, those of the second after its first side.
+    a_upto, b_upto = a_before[common] + 1, b_before[common] + 1
+    a_place = np.arange(len(a_ends)) + np.repeat(np.r_[0, b_upto[:-1]], np.diff(a_upto, prepend=0))
+    b_place = np.arange(len(b_ends)) + np.repeat(a_upto, np.diff(b_upto, prepend=0))
+    marked = np.empty(len(a_ends) + len(b_ends), np.int64)
+    marked[a_place], marked[b_place] = tokens.a, tokens.b
+    marked[a_place[a_upto - 1]] += 1 << 16
+    marked[b_place[b_upto - 1]] += 1 << 17
+    text = b"".join(map(_decimals().__getitem__, marked.tolist()))[:-1]
     return Groups(len(tokens.a), len(tokens.b), len(common), len(ends), text, pairs, times)
 
 
