@@ -6,9 +6,10 @@ within overlapping chunks; a document's features are the maximum and the mean
 of its chunks, so both a short telling passage and the text's general form
 count. A logistic output combines them into one probability.
 
-The network is fitted with plain numpy on a bounded sample of labelled
-documents (``SAMPLE_PER_LABEL`` each, at most ``FIT_CHUNKS`` evenly spaced
-chunks of a text). Scores always cover every byte.
+The network is fitted with plain numpy on a sample of labelled documents,
+bounded by their number only (about ``SAMPLE_PER_LABEL`` of each label).
+Fitting and scoring both cover every byte of a text, ``SLICE`` chunks at a
+time, so that a very long text takes no more scratch memory than a short one.
 
 Defined cases: null and empty texts are scored as a single blank. Labels that
 are null, or whose document is missing, are ignored. Without labels every
@@ -32,7 +33,8 @@ WIDTH, STRIDE, DIM, FILTERS = 8, 4, 8, 24
 #: Filter positions per chunk, and from one chunk to the next (they overlap by half).
 CHUNK, STEP = 64, 32
 SAMPLE_PER_LABEL = 1200
-FIT_CHUNKS = 24
+#: Chunks whose filter responses are held at a time.
+SLICE = 2048
 EPOCHS, BATCH, RATE = 12, 48, 0.01
 #: Bytes of one chunk, and from one chunk to the next.
 CHUNK_BYTES, STEP_BYTES = (CHUNK - 1) * STRIDE + WIDTH, STEP * STRIDE
@@ -43,17 +45,10 @@ def padded_size(n_bytes: np.ndarray) -> np.ndarray:
     return CHUNK_BYTES + -(-np.maximum(n_bytes - CHUNK_BYTES, 0) // STEP_BYTES) * STEP_BYTES
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Evenly spaced chunks of sampled texts, for fitting."""
-    for batch in batches:
-        out = []
-        for text in batch.column(1).to_pylist():
-            raw = (text or "").encode()
-            raw = raw.ljust(int(padded_size(np.int64(len(raw)))), b" ")
-            n = (len(raw) - CHUNK_BYTES) // STEP_BYTES + 1
-            picked = np.unique(np.linspace(0, n - 1, min(n, FIT_CHUNKS)).astype(int))
-            out.append(b"".join(raw[k * STEP_BYTES : k * STEP_BYTES + CHUNK_BYTES] for k in picked))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["label", "chunks"])
+def chunks_of(text: bytes) -> np.ndarray:
+    """All chunks of a text as rows of bytes, the last one filled up with blanks."""
+    padded = np.frombuffer(text.ljust(int(padded_size(np.int64(len(text)))), b" "), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(padded, CHUNK_BYTES)[::STEP_BYTES]
 
 
 def _windows(vectors: np.ndarray) -> np.ndarray:
@@ -97,11 +92,11 @@ class ByteNetwork:
     def _gradients(self, documents: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
         data = np.concatenate(documents)
         start = np.r_[0, np.cumsum([len(d) for d in documents])]
-        n = len(data)
-        windows = np.ascontiguousarray(_windows(self.bytes[data].reshape(n, -1)))
-        response = windows @ self.filters + self.offset
-        where = response.argmax(1)
-        top = np.maximum(np.take_along_axis(response, where[:, None], 1)[:, 0], 0)
+        parts = [slice(low, low + SLICE) for low in range(0, len(data), SLICE)]
+        where, top = np.empty((len(data), FILTERS), np.int64), np.empty((len(data), FILTERS), np.float32)
+        for part in parts:
+            response = _windows(self.bytes[data[part]].reshape(len(data[part]), -1)) @ self.filters + self.offset
+            where[part], top[part] = response.argmax(1), np.maximum(response.max(1), 0)
         best, mean = np.maximum.reduceat(top, start[:-1]), np.add.reduceat(top, start[:-1]) / np.diff(start)[:, None]
         p = 1 / (1 + np.exp(-np.clip(np.c_[best, mean] @ self.output + self.bias, -30, 30)))
         miss = ((p - labels) / len(labels)).astype(np.float32)
@@ -110,15 +105,16 @@ class ByteNetwork:
             self.output[:FILTERS] * (top == best[doc]) + self.output[FILTERS:] / np.diff(start)[doc, None].astype(np.float32)
         )
         to_top *= top > 0
-        # Only the strongest position of each filter and chunk passes the error back.
-        used = np.take_along_axis(windows, where[:, :, None], 1)
-        to_filters = np.einsum("cf,cfi->if", to_top, used)
-        to_bytes = np.zeros_like(self.bytes)
-        positions = where[:, :, None] * STRIDE + np.arange(WIDTH)
-        codes = np.take_along_axis(data[:, None, :], positions, 2)
-        back = to_top[:, :, None, None] * self.filters.T.reshape(1, FILTERS, WIDTH, DIM)
-        for d in range(DIM):
-            to_bytes[:, d] = np.bincount(codes.ravel(), back[..., d].ravel(), minlength=256)
+        to_filters, to_bytes = np.zeros_like(self.filters), np.zeros_like(self.bytes)
+        for part in parts:
+            # Only the strongest position of each filter and chunk passes the error back.
+            positions = where[part, :, None] * STRIDE + np.arange(WIDTH)
+            codes = np.take_along_axis(data[part, None, :], positions, 2)
+            used = self.bytes[codes].reshape(*codes.shape[:2], WIDTH * DIM)
+            to_filters += np.einsum("cf,cfi->if", to_top[part], used)
+            back = to_top[part, :, None, None] * self.filters.T.reshape(1, FILTERS, WIDTH, DIM)
+            for d in range(DIM):
+                to_bytes[:, d] += np.bincount(codes.ravel(), back[..., d].ravel(), minlength=256)
         to_output = np.c_[best, mean].T @ miss + 1e-4 * self.output
         return [to_bytes, to_filters, to_top.sum(0), to_output, np.array([miss.sum()], np.float32)]
 
@@ -133,9 +129,9 @@ class ByteNetwork:
         start = np.r_[0, np.cumsum(chunks)]
         begins = np.repeat(at[:-1], chunks) + (np.arange(start[-1]) - np.repeat(start[:-1], chunks)) * STEP_BYTES
         top = np.empty((start[-1], FILTERS), np.float32)
-        for low in range(0, len(begins), 2048):
-            rows = padded[begins[low : low + 2048, None] + np.arange(CHUNK_BYTES)]
-            top[low : low + 2048] = (_windows(self.bytes[rows].reshape(len(rows), -1)) @ self.filters).max(1)
+        for low in range(0, len(begins), SLICE):
+            rows = padded[begins[low : low + SLICE, None] + np.arange(CHUNK_BYTES)]
+            top[low : low + SLICE] = (_windows(self.bytes[rows].reshape(len(rows), -1)) @ self.filters).max(1)
         top = np.maximum(top + self.offset, 0)
         best, mean = np.maximum.reduceat(top, start[:-1]), np.add.reduceat(top, start[:-1]) / chunks[:, None]
         return 1 / (1 + np.exp(-np.clip(np.c_[best, mean] @ self.output + self.bias, -30, 30)))
@@ -160,12 +156,13 @@ def score_quality(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    # The sample's size is bounded by its parameter, whatever the tables hold.
+    # The number of sampled texts is bounded by its parameter, whatever the tables hold.
     sample = per_label_sample(known.where("label in (0, 1)").distinct(), "label", "doc_id", SAMPLE_PER_LABEL)
-    rows = texts.join(F.broadcast(sample), "doc_id").select("label", "text").mapInArrow(_chunks, "label int, chunks binary").toPandas()
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
+    rows = texts.join(F.broadcast(sample), "doc_id").select("label", text).toPandas()
     network = ByteNetwork()
     if len(rows):
-        rows = rows.sort_values(["label", "chunks"])
-        network.fit([np.frombuffer(x, np.uint8).reshape(-1, CHUNK_BYTES) for x in rows["chunks"]], rows["label"].to_numpy(np.float32))
+        rows = rows.sort_values(["label", "text"])
+        network.fit([chunks_of(bytes(x)) for x in rows["text"]], rows["label"].to_numpy(np.float32))
     shared = docs.sparkSession.sparkContext.broadcast(network)
     return texts.mapInArrow(lambda b: _scores(b, shared.value), "doc_id long, score double")
