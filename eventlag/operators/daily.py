@@ -1,23 +1,30 @@
 """Fall-and-recovery episodes on unresampled quotes.
 
 The monthly detector collects a key's points into one array; an intraday
-series is not bounded that way. Here each symbol's quotes are hash-partitioned
-to one task and sorted by time inside the partition, and a pandas batch
-iterator scans them with constant state carried across batches, so memory
-stays flat whatever the series length. The rules are those of
-:func:`eventlag.operators.episodes.fall_scan`.
+series is not bounded that way, and one busy symbol may hold a large part of
+all quotes. The work is therefore done in two steps:
+
+1. :func:`decisive_quotes` drops, for every hour of every symbol in parallel,
+   the quotes that cannot change the detector's state, whatever state it
+   enters the hour in. What is left grows with the hours and price records of
+   a symbol, not with its quotes.
+2. The remaining quotes of a symbol go to one task, sorted by time. A pandas
+   batch iterator scans them with constant state carried across batches.
+
+The rules are those of :func:`eventlag.operators.episodes.fall_scan`, and the
+episodes are the same as from a scan of every quote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventlag.operators.episodes import FALL, FALL_MARGIN, FALL_RECOVERY
 
@@ -106,6 +113,50 @@ def _scan_partition(batches: Iterator[pd.DataFrame], fall: float, recovery: floa
             yield out
 
 
+def decisive_quotes(
+    series: DataFrame,
+    fall: float = FALL,
+    recovery: float = FALL_RECOVERY,
+    margin: float = FALL_MARGIN,
+    stretch: Sequence[Column] | None = None,
+) -> DataFrame:
+    """The quotes that a fall scan needs, out of (symbol, quoted_at, close) rows.
+
+    Each symbol's series is cut into stretches of time, an hour by default.
+    ``stretch`` may name other columns, whose values must each cover one
+    unbroken range of time. A stretch is calm when its highest quote lies less
+    than a recovery above its lowest, and its lowest less than a fall below
+    its highest. No episode can then both begin and end in it, so that only
+    these of its quotes can count:
+
+    * a new high, which moves the mark or ends a fall begun earlier;
+    * a new low, which begins a fall from an earlier mark or deepens it;
+    * a quote above all later ones, the last that can move the mark's date;
+    * the last quote, at which an open episode ends when the series does.
+
+    Other stretches, and those with quotes of zero or less, are kept whole.
+    """
+    hours = [F.to_date("quoted_at"), F.hour("quoted_at")]
+    whole = Window.partitionBy("symbol", *(stretch or hours))
+    earlier = whole.orderBy("quoted_at").rowsBetween(Window.unboundedPreceding, -1)
+    later = whole.orderBy(F.desc("quoted_at")).rowsBetween(Window.unboundedPreceding, -1)
+    # Just below the exact ratio, so that rounding never makes a stretch calm.
+    to_fall = (1 - margin / 100) / (1 + fall / 100) if fall > -100 else float("inf")
+    ratio = min(1 + recovery / 100, to_fall) * (1 - 1e-9)
+    low, high = F.min("close").over(whole), F.max("close").over(whole)
+    close = F.col("close")
+    marked = series.select(
+        "symbol",
+        "quoted_at",
+        "close",
+        ((low > 0) & (high < low * ratio)).alias("calm"),
+        F.coalesce(close > F.max("close").over(earlier), F.lit(True)).alias("new_high"),
+        F.coalesce(close < F.min("close").over(earlier), F.lit(True)).alias("new_low"),
+        F.coalesce(close > F.max("close").over(later), F.lit(True)).alias("last_high"),
+    )
+    return marked.where("not calm or new_high or new_low or last_high").select("symbol", "quoted_at", "close")
+
+
 def daily_fall_episodes(
     dedup: DataFrame,
     fall: float = FALL,
@@ -117,8 +168,7 @@ def daily_fall_episodes(
     ``dedup`` must hold at most one row per (symbol, quoted_at).
     """
     ordered = (
-        dedup.select("symbol", "quoted_at", "close")
-        .where("close IS NOT NULL")
+        decisive_quotes(dedup.where("close IS NOT NULL"), fall, recovery, margin)
         .repartition("symbol")
         .sortWithinPartitions("symbol", "quoted_at")
     )
