@@ -10,9 +10,16 @@ only the rows that arrived since the last load:
    series-month; receipts: area, quarter and source);
 2. the monthly index of every symbol that received quotes is re-derived
    (pct_change needs the previous month), over monthly rows only;
-3. the areas touched by any new row are the affected areas; their panel rows
-   and their events are recomputed from the stored tables, and the rows of
-   every other area are carried over unchanged.
+3. the panel rows of the areas touched by any new row are recomputed from the
+   stored tables, and those of every other area are carried over;
+4. the panel is compared with the version that the stored events were built
+   from. Events are rebuilt for areas whose panel rows differ, and carried over
+   for all others. Most loads repeat or add to months without changing a
+   month's value, and then rebuild nothing.
+
+The comparison also finds areas that a refresh stopped halfway left behind.
+Areas and named periods count as fixed: after changing them, load into a new
+store.
 
 Every step writes a complete new version of its table before committing it,
 and each is idempotent (merging the same rows again picks the same
@@ -42,6 +49,18 @@ def _anti(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys, on, "left_anti")
 
 
+def changed_keys(before: DataFrame | None, after: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` for which two tables don't hold the same rows, equally often.
+
+    Nulls equal nulls. Rows are counted per distinct row, with partial counts
+    before the shuffle.
+    """
+    if before is None:
+        return after.select(key).distinct()
+    sides = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    return sides.groupBy(*after.columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(key).distinct()
+
+
 class EventStore:
     """The ingested tables, panel and event table kept under one folder."""
 
@@ -53,6 +72,8 @@ class EventStore:
         self.receipts = VersionedTable(spark, f"{self.root}/receipts")
         self.panel = VersionedTable(spark, f"{self.root}/panel")
         self.events = VersionedTable(spark, f"{self.root}/events")
+        #: The panel version that the current events were built from.
+        self.built = VersionedTable(spark, f"{self.root}/events_built_from")
 
     # ------------------------------------------------------------ published views
 
@@ -150,11 +171,19 @@ class EventStore:
         if old_panel is not None:
             new_panel = _anti(old_panel, codes, ["area_code"]).unionByName(new_panel)
         panel = self.panel.replace(new_panel)
-
-        affected_panel = _semi(panel, codes, ["area_code"])
-        drivers = events.driver_events(affected_panel, periods)
-        new_events = events.build_events(drivers, events.area_series(affected_panel))
-        old_events = self.events.read()
-        if old_events is not None:
-            new_events = _anti(old_events, codes, ["area_code"]).unionByName(new_events)
-        return self.events.replace(new_events)
+        panel_version = self.panel.current_version()
+
+        built = self.built.read()
+        built_from = None if built is None else built.first()["panel_version"]
+        before = None if built_from is None else self.panel.read(built_from)
+        changed = changed_keys(before, panel, "area_code").checkpoint(eager=True)
+        current = self.events.read()
+        if current is None or not changed.isEmpty():
+            changed_panel = _semi(panel, changed, ["area_code"])
+            drivers = events.driver_events(changed_panel, periods)
+            new_events = events.build_events(drivers, events.area_series(changed_panel))
+            if current is not None:
+                new_events = _anti(current, changed, ["area_code"]).unionByName(new_events)
+            current = self.events.replace(new_events)
+        self.built.replace(self.spark.createDataFrame([(panel_version,)], "panel_version string"))
+        return current

@@ -57,9 +57,9 @@ class VersionedTable:
         row = log.agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
 
-    def read(self) -> DataFrame | None:
-        """The latest committed version, or None when nothing is committed."""
-        v = self.current_version()
+    def read(self, version: str | None = None) -> DataFrame | None:
+        """A committed version, by default the latest; None when nothing is committed."""
+        v = version or self.current_version()
         return None if v is None else self._load(self._version_path(v))
 
     def _save(self, df: DataFrame, path: str) -> None:
