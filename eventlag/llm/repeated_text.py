@@ -50,7 +50,7 @@ CELL_BITS, RANGE_BITS = 27, 16
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
 #: Bytes of pieces of one key at most, bytes of input whose pieces are merged at once, and bytes of a single shard.
-KEY_BYTES, GROUP_BYTES, SHARD_BYTES = 1_000_000, 1_000_000, 1 << 17
+KEY_BYTES, GROUP_BYTES, SHARD_BYTES = 1_000_000, 600_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
