@@ -54,7 +54,7 @@ KEY_BYTES, GROUP_BYTES, SHARD_BYTES = 1_000_000, 600_000, 1 << 17
 #: Bytes of text that are cut into pieces at once.
 SLICE = 1 << 17
 #: Bytes of pieces that a task gathers before it makes them distinct.
-BUFFER = 1 << 23
+BUFFER = 1 << 22
 #: One document in so many shows which keys have too many pieces.
 SAMPLE = 32
 #: Ends a piece within a shard; no UTF-8 text has this byte.
@@ -366,7 +366,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     named = texts.where("doc_id is not null").withColumn("second_hash", F.xxhash64(F.lit("second"), "text"))
     copied = named.groupBy("text_hash", "second_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    marked = named.join(stored(copied.drop("last"), "copied-texts"), ["text_hash", "second_hash"], "left")
+    # Read by every step below, so the join is made once.
+    marked = stored(named.join(copied.drop("last"), ["text_hash", "second_hash"], "left"), "marked-texts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
     copies = marked.where((F.col("doc_id") > F.col("first")) & (F.octet_length("text") >= length))
     named = marked.where("first is null or doc_id = first").select("doc_id", "text_hash", "text")
