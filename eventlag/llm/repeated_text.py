@@ -248,14 +248,18 @@ def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     rank, width = np.zeros(len(text), np.int64), 7
     for k in range(width):
         rank = rank << 8 | np.roll(text, -k)
+    # As many ranks as fit into 63 bits are put together at once.
+    joined = 3 if len(text) < 1 << 21 else 2
     while True:
         order = np.argsort(rank)
         if width >= depth:
             return order
         ranked = rank[order]
         rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]])
-        rank = rank * len(text) + np.roll(rank, -width)
-        width *= 2
+        own = rank
+        for k in range(1, joined):
+            rank = rank * len(text) + np.roll(own, -width * k)
+        width *= joined
 
 
 def transform(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -337,18 +341,28 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        raw, at, kept, n = (text or "").encode(), 0, [], 0
-        for span in sorted(own or [], key=lambda s: s["start"]):
-            if span["start"] > at or not n:
-                kept.append(raw[at : span["start"]])
-                n += 1
-            at = max(at, span["stop"])
-        kept.append(raw[at:])
-        left = b"".join(kept)
-        out.append({"n_bytes": len(raw), "n_removed": len(raw) - len(left), "n_spans": n, "kept": left})
-    return pa.array(out, pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
+    data, at = texts_to_bytes(texts)
+    own = spans.flatten()
+    row = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    start, stop = (at[row] + own.field(c).to_numpy(zero_copy_only=False) for c in ("start", "stop"))
+    order = np.argsort(start)
+    row, start, reach = row[order], start[order], np.maximum.accumulate(stop[order])
+    # Spans that overlap or touch make one run; a run ends with its text.
+    first = np.flatnonzero(np.r_[True, (start[1:] > reach[:-1]) | (row[1:] != row[:-1])][: len(row)])
+    last = np.r_[first[1:], len(row)][: len(first)] - 1
+    row, start, stop = row[first], start[first], reach[last]
+    removed = np.zeros(len(texts), np.int64)
+    np.add.at(removed, row, stop - start)
+    if len(row):
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[start] += 1
+        edges[stop] -= 1
+        data = data[np.cumsum(edges[:-1], dtype=np.int8) == 0]
+    sizes = np.diff(at)
+    columns = [pa.array(sizes), pa.array(removed), pa.array(np.bincount(row, minlength=len(texts)))]
+    return pa.StructArray.from_arrays(
+        [*columns, binary_column(data, np.r_[0, np.cumsum(sizes - removed)])], ["n_bytes", "n_removed", "n_spans", "kept"]
+    )
 
 
 def without_spans(text: Column | str, spans: Column | str) -> Column:
