@@ -32,7 +32,7 @@ remove nothing from others. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -370,6 +370,26 @@ def without_spans(text: Column | str, spans: Column | str) -> Column:
     return F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")(text, spans)
 
 
+def _may_be_among(found: DataFrame, column: str) -> Callable[[Column], Column]:
+    """A test that holds for every value of a column of longs, and for few others.
+
+    It reads a bitmap of 2 MB at any size of ``found``; rows that fail it need no join.
+    """
+    size = 1 << 24
+    cell = F.pmod(F.xxhash64(column), F.lit(size))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), {size}) & 63 as int))")
+    words = found.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bitmap = np.zeros(size >> 6, np.uint64)
+    bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    shared = found.sparkSession.sparkContext.broadcast(bitmap)
+
+    def test(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False).astype(np.uint64)
+        return pa.array((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return lambda value: F.arrow_udf(test, "boolean")(F.pmod(F.xxhash64(value), F.lit(size)))
+
+
 def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where documents repeat strings of ``length`` (an even number of) bytes and more from earlier ones.
 
@@ -380,8 +400,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     named = texts.where("doc_id is not null").withColumn("second_hash", F.xxhash64(F.lit("second"), "text"))
     copied = named.groupBy("text_hash", "second_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    # Read by every step below, so the join is made once.
-    marked = stored(named.join(copied.drop("last"), ["text_hash", "second_hash"], "left"), "marked-texts")
+    copied = stored(copied, "copied-texts")
+    # Only texts that may have copies are shuffled. Every step below reads the result, so it is made once.
+    several = _may_be_among(copied, "text_hash")(named["text_hash"])
+    joined = named.where(several).join(copied.drop("last"), ["text_hash", "second_hash"], "left")
+    marked = stored(joined.unionByName(named.where(~several).withColumn("first", F.lit(None).cast("long"))), "marked-texts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
     copies = marked.where((F.col("doc_id") > F.col("first")) & (F.octet_length("text") >= length))
     named = marked.where("first is null or doc_id = first").select("doc_id", "text_hash", "text")
@@ -415,20 +438,8 @@ def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_c
     A bitmap of fixed size tells which documents surely have none; their
     texts are not shuffled.
     """
-    size = 1 << 24
     spans = stored(spans, "spans")
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(size))
-    words = spans.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {size}) & 63 as int))")).alias("bits"))
-    found = words.toPandas()
-    bitmap = np.zeros(size >> 6, np.uint64)
-    bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def has_spans(cells: pa.Array) -> pa.Array:
-        at = cells.to_numpy(zero_copy_only=False).astype(np.uint64)
-        return pa.array((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
-
-    marked = F.arrow_udf(has_spans, "boolean")(F.pmod(F.xxhash64(docs[id_col].cast("long")), F.lit(size)))
+    marked = _may_be_among(spans, "doc_id")(docs[id_col].cast("long"))
     some = docs.where(marked)
     key = (some[id_col].cast("long") == spans["doc_id"]) & (F.xxhash64(some[text_col]) == spans["text_hash"])
     joined = some.join(spans, key, "left").select(*[some[c] for c in docs.columns], spans["spans"].alias("_repeated"))
