@@ -9,8 +9,8 @@ the input and never cross from one document to the next.
 1. Each string has a key: the smallest hash among its short byte runs. Equal
    strings have equal keys, and neighbouring strings mostly share one, so a
    text falls into short pieces of one key each.
-2. Keys that occur in one document only can't matter. Two bitmaps of fixed
-   size, filled from all documents, rule nearly all of them out.
+2. Keys that occur in one document only can't matter. All documents' keys are
+   counted, and a bitmap of the repeated ones rules nearly all others out.
 3. The remaining pieces are grouped by key. Each group is a set of shards
    whose suffixes are sorted, giving a Burrows-Wheeler transform per shard.
    The transforms are merged by refining their interleave one character at a
@@ -37,6 +37,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +46,14 @@ from eventlag.llm.text_arrays import binary_column, mix, slices, texts_to_bytes
 
 #: Bytes of the runs whose smallest hash is a string's key. Shorter runs recur in unrelated texts.
 RUN = 20
-#: Bits of each of the two key bitmaps, as a power of two (16 MB each at any input size).
-CELL_BITS, RANGE_BITS = 27, 16
+#: Keys are counted by this many first bits: those of their range, and three bytes more.
+RANGE_BITS, REST_BITS = 11, 24
+#: Bits that the bitmap has for each range, as a power of two (32 MB in all), and by how much these powers may grow.
+BITMAP_BITS, MORE_BITS = 17, 2
+#: Bytes of text from which on the bitmap grows with them.
+BITMAP_TEXT = 1 << 33
+#: Keys that a task gathers before it passes them on.
+KEYS = 1 << 22
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
 #: Bytes of pieces of one key at most, bytes of input whose pieces are merged at once, and bytes of a single shard.
@@ -97,10 +104,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return text[starts[use]], starts[use], counts[use], mix(keys[starts[use]])
 
 
-def _cells(keys: np.ndarray) -> np.ndarray:
-    """A cell in each of the two bitmaps, the second following on the first."""
-    first, second = keys >> np.uint64(64 - CELL_BITS), keys & np.uint64((1 << CELL_BITS) - 1)
-    return np.stack([first, second + np.uint64(1 << CELL_BITS)]).astype(np.uint32)
+def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Three bits for each key in the bitmap of repeated keys, within the key's range."""
+    short = keys >> np.uint64(64 - RANGE_BITS - REST_BITS)
+    spread, low = mix(short), np.uint64((1 << bits) - 1)
+    begin = short >> np.uint64(REST_BITS) << np.uint64(bits)
+    return np.stack([begin | spread >> np.uint64(shift) & low for shift in (0, 21, 42)])
 
 
 def _twice_at_most(values: np.ndarray) -> np.ndarray:
@@ -110,58 +119,62 @@ def _twice_at_most(values: np.ndarray) -> np.ndarray:
 
 
 def _key_ranges(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cells of the keys of each document, packed by range over a whole task."""
-    seen = [np.zeros(0, np.uint32)]
+    """Keys of each document, packed by range over up to ``KEYS`` of them."""
+    seen: list[np.ndarray] = []
+
+    def packed() -> pa.RecordBatch:
+        short = _twice_at_most(np.concatenate(seen) >> np.uint64(64 - RANGE_BITS - REST_BITS))
+        seen.clear()
+        where = np.searchsorted(short, np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(REST_BITS))
+        used = np.flatnonzero(np.diff(where))
+        rest = short.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].ravel()
+        columns = [pa.array(used.astype(np.int32)), binary_column(rest, 3 * np.r_[where[used], where[-1]])]
+        return pa.RecordBatch.from_arrays(columns, names=["range", "keys"])
+
     for batch in batches:
-        data, offsets = texts_to_bytes(batch.column(0))
+        data, offsets = texts_to_bytes(batch.column("text"))
         for low, high in slices(offsets, SLICE):
             text, _, _, keys = _pieces(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], length)
             order = np.lexsort((text, keys))
             text, keys = text[order], keys[order]
-            other = np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)]
-            seen.append(_cells(keys[other]).ravel())
-    cells = _twice_at_most(np.concatenate(seen))
-    where = np.searchsorted(cells, np.arange((2 << CELL_BITS - RANGE_BITS) + 1, dtype=np.int64) << RANGE_BITS)
-    used = np.flatnonzero(np.diff(where))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used.astype(np.int32)), binary_column((cells & 0xFFFF).astype(np.uint16), np.r_[where[used], where[-1]])],
-        names=["range", "cells"],
-    )
+            seen.append(keys[np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][: len(keys)]])
+            if sum(map(len, seen)) > KEYS:
+                yield packed()
+    if seen:
+        yield packed()
 
 
-def _marks(cells: np.ndarray) -> np.ndarray:
-    """For the cells of one range, a bitmap of those that occur and one of those that occur twice."""
-    counts = np.bincount(cells, minlength=1 << RANGE_BITS)
-    return np.packbits(np.stack([counts > 0, counts > 1]), axis=1, bitorder="little")
+def _marks(number: int, packed: bytes, bits: int) -> np.ndarray:
+    """Part of the bitmap for one range, from all documents' keys there."""
+    rest = np.zeros((len(packed) // 3, 4), np.uint8)
+    rest[:, :3] = np.frombuffer(packed, np.uint8).reshape(-1, 3)
+    rest = np.sort(rest.view("<u4").ravel())
+    repeated = rest[1:][rest[1:] == rest[:-1]].astype(np.uint64) | np.uint64(number << REST_BITS)
+    marked = np.zeros(1 << bits, bool)
+    marked[_cells(repeated << np.uint64(64 - RANGE_BITS - REST_BITS), bits) & np.uint64((1 << bits) - 1)] = True
+    return np.packbits(marked, bitorder="little")
 
 
-def _repeated_keys(texts: DataFrame, length: int, tasks: int) -> np.ndarray:
-    """Bitmaps of the key cells that occur in two documents and more."""
+def _repeated_keys(ranges: DataFrame, bits: int) -> np.ndarray:
+    """Bitmap of the keys that occur in two documents and more."""
 
     def mark(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = _marks(np.frombuffer(b"".join(pdf["cells"]), np.uint16))
-        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [found.tobytes()]})
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        once, twice = np.zeros((2, 1 << RANGE_BITS - 3), np.uint8)
-        for cells in pdf["cells"]:
-            more = np.frombuffer(cells, np.uint8).reshape(2, -1)
-            twice |= more[1] | once & more[0]
-            once |= more[0]
-        return pd.DataFrame({"range": pdf["range"].iloc[:1], "cells": [twice.tobytes()]})
-
-    kind = "range int, cells binary"
-    ranges = texts.select("text").mapInArrow(lambda b: _key_ranges(b, length), kind)
-    # Marks are made over at most about a thousand tasks at a time, and then merged.
-    parts = F.pmod(F.spark_partition_id(), F.lit(tasks // 1000 + 1))
-    marked = ranges.withColumn("part", parts).groupBy("range", "part").applyInPandas(mark, kind)
-    repeated = marked.groupBy("range").applyInPandas(merge, kind).toPandas()
-    bitmap = np.zeros((2 << CELL_BITS - RANGE_BITS, 1 << RANGE_BITS - 3), np.uint8)
-    for where, bits in zip(repeated["range"], repeated["cells"], strict=True):
-        bitmap[where] = np.frombuffer(bits, np.uint8)
+        found = _marks(int(pdf["range"].iloc[0]), b"".join(pdf["keys"]), bits)
+        return pd.DataFrame({"range": pdf["range"].iloc[:1], "marks": [found.tobytes()]})
+
+    bitmap = np.zeros((1 << RANGE_BITS, 1 << bits - 3), np.uint8)
+    marked = ranges.groupBy("range").applyInPandas(mark, "range int, marks binary").toPandas()
+    for where, marks in zip(marked["range"], marked["marks"], strict=True):
+        bitmap[where] = np.frombuffer(marks, np.uint8)
     return bitmap.ravel()
 
 
+def _among(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each key."""
+    cells = _cells(keys, len(bitmap).bit_length() + 2 - RANGE_BITS)
+    return (bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).all(0)
+
+
 PLACES = "doc_id long, text_hash long, start long, key long, piece_hash long"
 PIECES = "key long, piece_hash long, piece binary, first_doc long, last_doc long"
 
@@ -176,8 +189,7 @@ def _selected(
             own = data[offsets[low] : offsets[high]]
             at = offsets[low : high + 1] - offsets[low]
             text, starts, counts, keys = _pieces(own, at, length)
-            cells = _cells(keys)
-            use = np.flatnonzero((bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all(0))
+            use = np.flatnonzero(_among(keys, bitmap))
             # Pieces of crowded keys become single strings.
             single = np.isin(keys[use], crowded)
             parts = np.where(single, counts[use], 1)
@@ -370,8 +382,8 @@ def without_spans(text: Column | str, spans: Column | str) -> Column:
     return F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")(text, spans)
 
 
-def _may_be_among(found: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test that holds for every value of a column of longs, and for few others.
+def _may_be_among(found: DataFrame, column: str) -> tuple[Callable[[Column], Column], Callable[[pa.Array], pa.Array]]:
+    """The cell of a long, and a test of cells that holds for every value of a column of longs and for few others.
 
     It reads a bitmap of 2 MB at any size of ``found``; rows that fail it need no join.
     """
@@ -387,7 +399,7 @@ def _may_be_among(found: DataFrame, column: str) -> Callable[[Column], Column]:
         at = cells.to_numpy(zero_copy_only=False).astype(np.uint64)
         return pa.array((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
 
-    return lambda value: F.arrow_udf(test, "boolean")(F.pmod(F.xxhash64(value), F.lit(size)))
+    return lambda value: F.pmod(F.xxhash64(value), F.lit(size)), test
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -398,25 +410,41 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     any.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    named = texts.where("doc_id is not null").withColumn("second_hash", F.xxhash64(F.lit("second"), "text"))
-    copied = named.groupBy("text_hash", "second_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    named = texts.where("doc_id is not null")
+    hashed = named.withColumn("second_hash", F.xxhash64(F.lit("second"), "text"))
+    copied = hashed.groupBy("text_hash", "second_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copied = stored(copied, "copied-texts")
-    # Only texts that may have copies are shuffled. Every step below reads the result, so it is made once.
-    several = _may_be_among(copied, "text_hash")(named["text_hash"])
-    joined = named.where(several).join(copied.drop("last"), ["text_hash", "second_hash"], "left")
-    marked = stored(joined.unionByName(named.where(~several).withColumn("first", F.lit(None).cast("long"))), "marked-texts")
+    # Only texts that may have copies are shuffled and stored; the others are read where they are.
+    cell, several = _may_be_among(copied, "text_hash")
+    some = hashed.where(F.arrow_udf(several, "boolean")(cell(F.col("text_hash"))))
+    marked = stored(some.join(copied.drop("last"), ["text_hash", "second_hash"], "left"), "marked-texts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("stop")))
     copies = marked.where((F.col("doc_id") > F.col("first")) & (F.octet_length("text") >= length))
-    named = marked.where("first is null or doc_id = first").select("doc_id", "text_hash", "text")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(named, length, docs.rdd.getNumPartitions()))
-    some = named.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    sizes = some.mapInArrow(lambda b: _piece_sizes(b, length, bitmap.value), "key long, piece_hash long, bytes long").distinct()
+    kept = marked.where("first is null or doc_id = first").select("doc_id", "text_hash", "text")
+    others = named.withColumn("cell", cell(F.col("text_hash")))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.invert(several(batch.column("cell"))))
+
+    def over_texts(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], kind: str, which: Column | str = "true") -> DataFrame:
+        """``work`` on all texts but those that an earlier document has whole."""
+        return others.where(which).mapInArrow(lambda b: work(single(b)), kind).unionByName(kept.where(which).mapInArrow(work, kind))
+
+    total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = BITMAP_BITS + min((total // BITMAP_TEXT).bit_length(), MORE_BITS)
+    ranges = over_texts(lambda b: _key_ranges(b, length), "range int, keys binary")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(ranges, bits))
+    sizes = over_texts(
+        lambda b: _piece_sizes(b, length, bitmap.value),
+        "key long, piece_hash long, bytes long",
+        F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0,
+    ).distinct()
     # Few at any size: each stands for KEY_BYTES of pieces.
     full = sizes.groupBy("key").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") * SAMPLE > KEY_BYTES).select("key").toPandas()
     crowded = full["key"].to_numpy(np.int64).view(np.uint64)
-    places = named.mapInArrow(lambda b: _places(b, length, bitmap.value, crowded), PLACES)
-    pieces = named.mapInArrow(lambda b: _distinct_pieces(b, length, bitmap.value, crowded), PIECES)
-    total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = over_texts(lambda b: _places(b, length, bitmap.value, crowded), PLACES)
+    pieces = over_texts(lambda b: _distinct_pieces(b, length, bitmap.value, crowded), PIECES)
     groups = total // GROUP_BYTES + 1
     firsts = pieces.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
         lambda pdf: _first_documents(pdf, length), "key long, piece_hash long, skip long, strings long, first_doc long"
@@ -439,7 +467,8 @@ def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_c
     texts are not shuffled.
     """
     spans = stored(spans, "spans")
-    marked = _may_be_among(spans, "doc_id")(docs[id_col].cast("long"))
+    cell, has_spans = _may_be_among(spans, "doc_id")
+    marked = F.arrow_udf(has_spans, "boolean")(cell(docs[id_col].cast("long")))
     some = docs.where(marked)
     key = (some[id_col].cast("long") == spans["doc_id"]) & (F.xxhash64(some[text_col]) == spans["text_hash"])
     joined = some.join(spans, key, "left").select(*[some[c] for c in docs.columns], spans["spans"].alias("_repeated"))

@@ -67,6 +67,19 @@ def test_a_passage_in_every_document_makes_no_large_group(spark, tmp_path, monke
     assert 0 < max(int(p.read_text()) for p in tmp_path.iterdir()) <= 3000
 
 
+def test_keys_of_one_document_are_ruled_out_however_many_there_are():
+    # As many different keys in one range as some 5 GB of text have there.
+    rng, number = np.random.default_rng(8), 3
+    rest = rng.choice(1 << 24, 150_000, replace=False).astype("<u4")
+    keys = (rest.astype(np.uint64) | np.uint64(number << 24)) << np.uint64(29)
+    found = repeated_text._marks(number, np.r_[rest, rest[:9000]].view(np.uint8).reshape(-1, 4)[:, :3].tobytes(), 17)
+    bitmap = np.zeros((1 << 11, 1 << 14), np.uint8)
+    bitmap[number] = found
+    passed = repeated_text._among(keys, bitmap.ravel())
+    assert passed[:9000].all()
+    assert passed[9000:].mean() < 0.02
+
+
 def test_merged_transforms_are_in_order(spark):
     rng = np.random.default_rng(6)
     shards = [rng.integers(97, 99, n).astype(np.uint8) for n in (40, 1, 73)]
