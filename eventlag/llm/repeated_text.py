@@ -53,7 +53,7 @@ BITMAP_BITS, MORE_BITS = 17, 2
 #: Bytes of text from which on the bitmap grows with them.
 BITMAP_TEXT = 1 << 33
 #: Keys that a task gathers before it passes them on.
-KEYS = 1 << 22
+KEYS = 1 << 19
 #: Strings in one piece at most; only periodic text has longer runs of one key.
 PIECE = 64
 #: Bytes of pieces of one key at most, bytes of input whose pieces are merged at once, and bytes of a single shard.
@@ -425,7 +425,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pc.invert(several(batch.column("cell"))))
+            # A few texts at a time, since filtering copies them.
+            for low in range(0, len(batch), 1000):
+                part = batch.slice(low, 1000)
+                yield part.filter(pc.invert(several(part.column("cell"))))
 
     def over_texts(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], kind: str, which: Column | str = "true") -> DataFrame:
         """``work`` on all texts but those that an earlier document has whole."""
