@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from eventlag.functions.columns import timestamp_text
 
 
+#: Rows whose keys one task compares. Raw keys rarely repeat, so a task remembers about as many.
+ROWS_PER_TASK = 1_000_000
+
+
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_name, null_count (true nulls only)."""
     aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns]
@@ -40,14 +44,18 @@ def repeated_keys(df: DataFrame, check_name: str, key: Sequence[str]) -> DataFra
     """Key values occurring more than once (rows with a null key part ignored).
 
     key_value joins the parts with '|'; timestamps as yyyy-MM-dd HH:mm:ss.SSSSSS
-    and dates as yyyy-MM-dd.
+    and dates as yyyy-MM-dd. Rows are dealt out by key before they are counted,
+    to as many tasks as their number needs, so a task's memory doesn't grow
+    with the table.
     """
     complete = df.where(F.greatest(*[F.col(k).isNull() for k in key]) == F.lit(False)) if len(key) > 1 else df.where(
         F.col(key[0]).isNotNull()
     )
     text = F.concat_ws("|", *[_key_text(df, k) for k in key])
     return (
-        complete.groupBy(*key)
+        complete.select(*key)
+        .repartition(df.count() // ROWS_PER_TASK + 1, *key)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
         .select(F.lit(check_name).alias("check_name"), text.alias("key_value"), "n_rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from eventlag.operators import quotes
+from eventlag.operators import quality, quotes
 
 
 def pick_reference(rows):
@@ -54,3 +54,11 @@ def test_merged_picks_equal_one_pass(spark):
     merged = quotes.merge_close_picks(half)
     key = ["symbol", "date", "quoted_at", "quote_id"]
     assert sorted(tuple(r[k] for k in key) for r in one.collect()) == sorted(tuple(r[k] for k in key) for r in merged.collect())
+
+
+def test_key_checks_spread_with_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    rows = [(k, k % 7) for k in range(2000)] + [(3, 3), (3, 3), (None, 1), (None, 1)]
+    found = quality.repeated_keys(spark.createDataFrame(rows, "a int, b int"), "pairs", ["a", "b"])
+    assert found.rdd.getNumPartitions() == 21
+    assert [tuple(r) for r in found.collect()] == [("pairs", "3|3", 3)]
