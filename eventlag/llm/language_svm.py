@@ -46,6 +46,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 800
+#: Bytes and texts that are counted at once. Each text has a row of counts, so many short ones take as much memory as a few long ones.
+SLICE, SLICE_TEXTS = 1 << 17, 128
 UNDETERMINED = "und"
 
 
@@ -71,7 +73,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = texts_to_bytes(batch.column(1))
-        for low, high in slices(offsets, 1 << 20):
+        for low, high in slices(offsets, SLICE, SLICE_TEXTS):
             x = features(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]).astype(np.float16)
             at = np.arange(high - low + 1) * FEATURES
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), binary_column(x.ravel(), at)], names=["label", "x"])
@@ -143,7 +145,7 @@ def predict(model: LanguageModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _predictions(texts: pa.Array, model: LanguageModel) -> pa.Array:
     data, offsets = texts_to_bytes(texts)
     labels, scores = [np.zeros(0, object)], [np.zeros(0)]
-    for low, high in slices(offsets, 1 << 20):
+    for low, high in slices(offsets, SLICE, SLICE_TEXTS):
         label, score = predict(model, features(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]))
         mute = np.array([not any(map(str.isalpha, t or "")) for t in texts.slice(low, high - low).to_pylist()])
         label[mute], score[mute] = UNDETERMINED, 0.0

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -29,12 +29,12 @@ def texts_to_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts that hold about ``limit`` bytes, one text at least."""
+def slices(offsets: np.ndarray, limit: int = 1 << 19, most: int | None = None) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts that hold about ``limit`` bytes and ``most`` texts, one text at least."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), n, first + (most or n))
         yield first, last
         first = last
 

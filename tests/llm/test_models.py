@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlag.llm import byte_cnn
 from eventlag.llm.byte_cnn import ByteNetwork, chunks_of, score_quality
 from eventlag.llm.kneser_ney import score_toxicity
-from eventlag.llm.language_svm import identify_languages
+from eventlag.llm.language_svm import FEATURES, _predictions, fit_languages, identify_languages
 
 SYLLABLES = {"en": "the ing tion er and ou", "de": "der ung sch ein ach ß", "fr": "le eau oi é ment è", "es": "el ción ñ os ar ll"}
 
@@ -31,6 +33,19 @@ def test_languages_of_unseen_texts(spark):
     assert all(r["lang_pred"] == want[r["doc_id"]] and 0 <= r["score"] <= 1 for r in got)
 
 
+def test_languages_of_many_short_texts_take_little_memory():
+    model = fit_languages(np.array(["de", "en"]), np.eye(2, FEATURES, dtype=np.float32))
+    texts = pa.array(["the thing", "der"] * 10_000)
+    tracemalloc.start()
+    try:
+        got = _predictions(texts, model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(got) == len(texts) and got[:2].to_pylist() == got[-2:].to_pylist()
+    assert peak < 40e6
+
+
 def test_languages_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert identify_languages(docs, spark.createDataFrame([], "doc_id long, text string, lang string")).first()["lang_pred"] == "und"
