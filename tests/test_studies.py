@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
-from eventlag.operators import events, quotes, studies
+from pyspark.sql import functions as F
+
+from eventlag import session
+from eventlag.operators import align, events, quotes, studies
 from test_event_study import PERIODS, month, one_event, panel
 
 
@@ -60,3 +63,16 @@ def test_feed_scorecard(spark):
     frame = spark.createDataFrame(rows, "quote_id long, symbol string, quoted_at timestamp_ntz, close string, feed string, received_at timestamp_ntz")
     got = {(r["feed"], r["month"].month): tuple(r)[2:] for r in quotes.feed_quality(frame).collect()}
     assert got == {("f", 1): (2, 1, 0, 0, 0), ("g", 1): (1, 0, 0, 1, 0), ("f", 2): (3, 1, 3, 1, 1)}
+
+
+def test_panel_tasks_hold_few_rows_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(session, "FEW_ROWS", 1000)
+    rows = spark.range(4000).selectExpr("concat('s', id % 80) AS name", "add_months(DATE'2000-01-01', cast(id / 80 AS int)) AS date")
+    returns = rows.selectExpr("name AS symbol", "date", "1.0D AS close", "0.0D AS monthly_return", "0 AS downturn")
+    areas = rows.selectExpr("name AS area_code", "name AS index_symbol", "name AS rate_series").distinct()
+    rates = rows.selectExpr("name AS series_id", "date", "4.0D AS rate")
+    taxes = rows.selectExpr("name AS area_code", "date", "5.0D AS tax_revenue_monthly")
+    got = align.combined_panel(areas, align.downturn_lag_features(returns), rates, taxes, rows=4000)
+    assert got.where("rate = 4 AND tax_revenue_monthly = 5").count() == 4000
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) < 1000
