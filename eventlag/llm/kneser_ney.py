@@ -1,33 +1,32 @@
-"""Toxicity scores from class-conditional Kneser-Ney word models.
-
-There is one model for toxic and one for ordinary documents. A word's
-probability in a class is its discounted count there, plus the discounted mass
-shared out by continuation counts. A continuation count is the number of
-different documents a word occurs in, over both classes: a word that is rare
-in one class, or was never seen there, gets the same backoff estimate in both
-and so says little about either.
-
-A document's evidence is the mean over its words of the log-likelihood ratio
-beyond ``MARGIN`` in favour of the toxic model. Ratios within the margin are what backoff and small counts
-give to ordinary words, and would drown a few telling words in a long text. A
+"""Toxicity scores from class-conditional Kneser-Ney language models.
+
+There is one model for toxic and one for ordinary documents. A model gives the
+probability of each letter after the ``ORDER - 1`` before it, across words as
+well: its discounted count there, plus the discounted mass shared out by the
+model of one letter less. Shorter sequences are counted by how many different
+letters they follow (continuation counts), not by how often they occur.
+
+Every letter of a text counts in both models. A document's evidence is its mean
+log-likelihood a letter in the toxic model less that in the ordinary one. A
 logistic curve, fitted on labelled documents held out from the counts, turns
-the evidence into a probability.
-
-Counts cover every word of every labelled text. They form a table with one row
-per different word, known by its 64-bit hash, which grows with the corpus and
-stays on the executors. Documents are joined to the words that count for or
-against them; a bitmap of fixed size tells which words surely don't, and only
-saves shuffling those.
-
-Defined cases: null, empty and wordless texts have no evidence and score as
-other documents without evidence do. Rows without an id are scored too.
-Labels that are null, or whose document is missing, are ignored. Without any
-label every score is 0.5. Other columns are ignored.
+the evidence into a probability; the longer a text, the surer its evidence.
+
+Letters are UTF-8 bytes with A-Z lower-cased; whatever stands between words
+counts as one space. Words share their letter sequences, so the models also know
+words that no labelled text has, and their size follows the number of different
+sequences of ``ORDER`` letters, which hardly grows with the corpus. Counts cover
+every labelled text and are exact.
+
+Defined cases: null, empty and wordless texts have no evidence; their score is
+the share of toxic documents. Rows without an id are scored too. Labels that are
+null, or whose document is missing, are ignored. Without any label every score
+is 0.5. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,34 +34,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlag.llm.storage import stored
-from eventlag.llm.text_arrays import ALPHANUMERIC, slices, texts_to_bytes, words
+from eventlag.llm.text_arrays import ALPHANUMERIC, slices, texts_to_bytes
 
-#: Bits of the bitmap of telling words, as a power of two (16 MB at any input size).
-BITMAP_BITS = 27
-#: Different words that a task gathers before it passes their counts on.
+#: Letters in the longest sequences that are counted.
+ORDER = 4
+#: Different sequences that a task gathers before it passes their counts on.
 BUFFER = 1 << 20
-#: Log-likelihood ratio up to which a word counts as neutral.
-MARGIN = 2.5
-#: Evidence is binned on a logarithmic scale for the fit of the curve.
-LEAST_EVIDENCE, BIN = 1e-4, 0.05
+#: Steps in which evidence, and evidence weighted by length, are binned for the fit of the curve.
+BIN, WEIGHTED_BIN = 0.005, 0.25
 #: One labelled document in so many fits the curve instead of the counts.
 FIT_SHARE = 8
+SPACE = 32
+
+COUNTS = "sequence long, ordinary long, toxic long"
+LIKELIHOODS = "doc_id long, letters long, ordinary double, toxic double"
 
 
-COUNTS = "word long, ordinary long, toxic long, documents long"
-TELLING = "doc_id long, text_hash long, n_words long, words array<long>"
+def _folded() -> np.ndarray:
+    """Each byte's letter: A-Z lower-cased, and a space for all that isn't part of words."""
+    letter = np.where(ALPHANUMERIC, np.arange(256), SPACE).astype(np.uint32)
+    letter[65:91] += 32
+    return letter
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Word hashes of some texts, a range of texts at a time, and each text's first word."""
+FOLDED = _folded()
+
+
+def letter_sequences(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The last ``ORDER`` letters up to each letter of some texts, and each text's first letter, a range of texts at a time."""
     data, offsets = texts_to_bytes(texts)
     for low, high in slices(offsets):
-        found = words(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], ALPHANUMERIC)
-        yield low, high, found.hashes, found.first
+        letters, at = FOLDED[data[offsets[low] : offsets[high]]], offsets[low : high + 1] - offsets[low]
+        space = letters == SPACE
+        # A text begins as if after a space.
+        after_space = np.r_[True, space]
+        after_space[at] = True
+        use = ~(space & after_space[:-1])
+        first = np.r_[0, np.cumsum(use)][at]
+        place = np.arange(first[-1]) + (ORDER - 1) * np.repeat(np.arange(1, high - low + 1), np.diff(first))
+        padded = np.full(first[-1] + (ORDER - 1) * (high - low), SPACE, np.uint32)
+        padded[place] = letters[use]
+        sequences = padded[place]
+        for k in range(1, ORDER):
+            sequences |= padded[place - k] << np.uint32(8 * k)
+        yield low, high, sequences, first
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    """Rows of word and counts, added up for each word."""
+    """Rows of sequence and counts, added up for each sequence."""
     rows = np.concatenate(parts, axis=1)
     rows = rows[:, np.argsort(rows[0], kind="stable")]
     starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]][: rows.shape[1]])
@@ -70,103 +89,109 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words per class and documents per word, summed within a task before the shuffle."""
-    total, parts, waiting = np.zeros((4, 0), np.int64), [], 0
+    """Letter sequences per class, summed within a task before the shuffle."""
+    total = np.zeros((3, 0), np.int64)
 
     def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["word", "ordinary", "toxic", "documents"])
+        return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["sequence", "ordinary", "toxic"])
 
     for batch in batches:
         label = batch.column(0).to_numpy()
-        for low, high, hashes, first in _words(batch.column(1)):
-            text = np.repeat(np.arange(low, high), np.diff(first))
-            order = np.lexsort((hashes, text))
-            text, hashes = text[order], hashes[order].view(np.int64)
-            toxic = label[text].astype(np.int64)
-            new = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])][: len(text)]
-            parts.append(_summed([np.stack([hashes, 1 - toxic, toxic, new.astype(np.int64)])]))
-            waiting += parts[-1].shape[1]
-            if waiting > BUFFER:
-                total, parts, waiting = _summed([total, *parts]), [], 0
-                if total.shape[1] > BUFFER:
-                    yield batch_of(total)
-                    total = total[:, :0]
-    yield batch_of(_summed([total, *parts]))
-
-
-def word_gains(counts: DataFrame) -> tuple[DataFrame, float]:
-    """How far the log of toxic over ordinary probability exceeds the margin.
-
-    Returns ``word, gain`` for the words that differ from one that no labelled
-    text has, and the value of such an unseen word.
-    """
-    classes = ("toxic", "ordinary")
-    sums = [f(c).alias(f"{c}_{k}") for c in classes for k, f in (
-        ("all", F.sum), ("seen", lambda c: F.count_if(F.col(c) > 0)), ("once", lambda c: F.count_if(F.col(c) == 1)), ("twice", lambda c: F.count_if(F.col(c) == 2)),
-    )]
-    total = counts.agg(*sums, F.sum(F.col("documents") + 0.5).alias("documents")).first()
-    shared = (F.col("documents") + 0.5) / (total["documents"] or 1.0)
-    logs, unseen = [], []
-    for c in classes:
-        once, twice = total[f"{c}_once"], total[f"{c}_twice"]
-        discount = once / (once + 2 * twice) if once else 0.5
-        taken, size = max(discount * total[f"{c}_seen"], 1e-9), max(total[f"{c}_all"] or 0, 1e-9)
-        logs.append(F.log((F.greatest(F.col(c) - discount, F.lit(0.0)) + taken * shared) / size))
-        unseen.append(float(np.log(taken / size)))
-    base = max(unseen[0] - unseen[1] - MARGIN, 0.0)
-    gain = F.greatest(logs[0] - logs[1] - MARGIN, F.lit(0.0))
-    return counts.select("word", gain.alias("gain")).where(F.abs(F.col("gain") - base) > 1e-9), base
-
-
-def _bitmap(telling: DataFrame) -> np.ndarray:
-    """One bit for each word of a table, by the first bits of its hash."""
-    cell = F.shiftrightunsigned("word", 64 - BITMAP_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(word, {64 - BITMAP_BITS}) & 63 as int))")
-    found = telling.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
-
-
-def _telling_words(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Number of words of each text, and those that the bitmap has."""
+        for low, high, sequences, first in letter_sequences(batch.column(1)):
+            toxic = np.repeat(label[low:high] == 1, np.diff(first))
+            parts = [total]
+            for k, own in enumerate((sequences[~toxic], sequences[toxic]), 1):
+                found, count = np.unique(own, return_counts=True)
+                parts.append(np.zeros((3, len(found)), np.int64))
+                parts[-1][0], parts[-1][k] = found, count
+            total = _summed(parts)
+            if total.shape[1] > BUFFER:
+                yield batch_of(total)
+                total = total[:, :0]
+    yield batch_of(total)
+
+
+class Level(NamedTuple):
+    """What both models know of sequences of one length; rows of the arrays are ordinary and toxic."""
+
+    sequences: np.ndarray
+    #: Log-probability of a sequence's last letter after the others.
+    log_probability: np.ndarray
+    #: Sequences without their last letter, and the log of the mass they leave to shorter ones.
+    contexts: np.ndarray
+    log_left: np.ndarray
+
+
+def fit_models(sequences: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """Both models, from the sorted longest sequences and their counts in either class."""
+    known = [(sequences.astype(np.uint32), counts)]
+    for size in range(ORDER - 1, 0, -1):
+        longer, count = known[-1]
+        shorter, at = np.unique(longer & np.uint32((1 << 8 * size) - 1), return_inverse=True)
+        known.append((shorter, np.stack([np.bincount(at, c > 0, len(shorter)) for c in count])))
+    levels: list[Level] = []
+    for size, (own, count) in enumerate(reversed(known), 1):
+        contexts, at = np.unique(own >> np.uint32(8), return_inverse=True)
+        below = np.full(count.shape, 1 / 256)
+        if levels:
+            below = np.exp(levels[-1].log_probability[:, np.searchsorted(levels[-1].sequences, own & np.uint32((1 << 8 * (size - 1)) - 1))])
+        probability, left = np.empty(count.shape), np.empty((2, len(contexts)))
+        for k, c in enumerate(count):
+            once, twice = np.count_nonzero(c == 1), np.count_nonzero(c == 2)
+            discount = once / (once + 2 * twice) if once and twice else 0.5
+            total, kinds = np.bincount(at, c, len(contexts)), np.bincount(at, c > 0, len(contexts))
+            left[k] = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
+            probability[k] = np.maximum(c - discount, 0) / np.maximum(total, 1)[at] + left[k, at] * below[k]
+        levels.append(Level(own, np.log(probability), contexts, np.log(left)))
+    return levels
+
+
+def _find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where values stand among sorted known ones, and which of them do."""
+    if not len(known):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return at, known[at] == values
+
+
+def log_probabilities(levels: list[Level], sequences: np.ndarray) -> np.ndarray:
+    """Log-probability of the last letter of each sequence in the ordinary and the toxic model."""
+    out, rest = np.zeros((2, len(sequences))), np.arange(len(sequences))
+    for size in range(ORDER, 0, -1):
+        level, own = levels[size - 1], sequences[rest] & np.uint32((1 << 8 * size) - 1)
+        at, known = _find(level.sequences, own)
+        out[:, rest[known]] += level.log_probability[:, at[known]]
+        rest, own = rest[~known], own[~known]
+        at, known = _find(level.contexts, own >> np.uint32(8))
+        out[:, rest[known]] += level.log_left[:, at[known]]
+    out[:, rest] -= np.log(256)
+    return out
+
+
+def _likelihoods(batches: Iterator[pa.RecordBatch], levels: list[Level]) -> Iterator[pa.RecordBatch]:
+    """Letters of each text and their mean log-probability in both models."""
     for batch in batches:
-        for low, high, hashes, first in _words(batch.column(2)):
-            cell = hashes >> np.uint64(64 - BITMAP_BITS)
-            use = (bitmap[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
-            at = np.r_[0, np.cumsum(use)][first].astype(np.int32)
-            own = pa.ListArray.from_arrays(pa.array(at), pa.array(hashes[use].view(np.int64)))
-            columns = [*(batch.column(k).slice(low, high - low) for k in (0, 1)), pa.array(np.diff(first).astype(np.int64)), own]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "n_words", "words"])
-
-
-def _evidence(texts: DataFrame, telling: DataFrame, base: float) -> DataFrame:
-    """Mean gain over the words of every text, one row per input row."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(telling))
-    keyed = texts.select(F.col("id").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    found = stored(keyed.mapInArrow(lambda b: _telling_words(b, bitmap.value), TELLING), "telling-words")
-    key = ["doc_id", "text_hash"]
-    rows = found.select(*key, (F.col("n_words") * F.lit(base)).alias("gain"), "n_words", F.lit(1).alias("copies"))
-    gains = found.select(*key, F.explode("words").alias("word")).join(telling, "word")
-    gains = gains.select(*key, (F.col("gain") - base).alias("gain"), F.lit(0).cast("long").alias("n_words"), F.lit(0).alias("copies"))
-    # Equal rows add equal gains and equal numbers of words, which leaves their mean as it is.
-    mean = F.sum("gain") / F.greatest(F.sum("n_words"), F.lit(1))
-    summed = rows.unionByName(gains).groupBy(*key).agg(F.greatest(mean, F.lit(0.0)).alias("evidence"), F.sum("copies").cast("int").alias("copies"))
-    return summed.select("doc_id", "evidence", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc_id", "evidence")
-
-
-def _curve(level: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, by Newton steps on weighted bins."""
-    x = np.c_[level, np.ones(len(level))]
-    beta = np.zeros(2)
+        for low, high, sequences, first in letter_sequences(batch.column(1)):
+            letters = np.diff(first)
+            text = np.repeat(np.arange(high - low), letters)
+            means = [np.bincount(text, p, high - low) / np.maximum(letters, 1) for p in log_probabilities(levels, sequences)]
+            columns = [batch.column(0).slice(low, high - low), *map(pa.array, (letters, *means))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "letters", "ordinary", "toxic"])
+
+
+def _curve(levels: np.ndarray, label: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Slopes and intercept of a logistic curve, by Newton steps on weighted bins."""
+    scale = np.r_[np.sqrt(np.average(levels**2, axis=0, weights=count)) + 1e-9, 1] if len(levels) else np.ones(3)
+    x = np.c_[levels, np.ones(len(levels))] / scale
+    beta = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (count * (label - p)) - 1e-2 * beta
-        step = np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), slope)
+        step = np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta)), slope)
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return float(beta[0]), float(beta[1])
+    return beta / scale
 
 
 def score_toxicity(
@@ -185,17 +210,24 @@ def score_toxicity(
         # Labels grow with the documents: a plain shuffle join at every size, never a broadcast.
         .join(known.where(~for_fit).hint("merge"), "id").select("label", "text")
         .mapInArrow(_counts, COUNTS)
-        .groupBy("word")
-        .agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "documents")))
+        .groupBy("sequence")
+        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+        .toArrow()
+        .sort_by("sequence")
     )
-    telling, base = word_gains(stored(counts, "word-counts"))
-    scored = stored(_evidence(texts, telling, base), "evidence")
-    level = F.log(F.col("evidence") + LEAST_EVIDENCE)
+    levels = fit_models(counts["sequence"].to_numpy(), np.stack([counts[c].to_numpy() for c in ("ordinary", "toxic")]))
+    models = docs.sparkSession.sparkContext.broadcast(levels)
+    read = stored(texts.mapInArrow(lambda b: _likelihoods(b, models.value), LIKELIHOODS), "likelihoods")
+    scored = read.withColumn("evidence", F.col("toxic") - F.col("ordinary"))
+    weighted = F.col("evidence") * F.sqrt("letters")
     bins = (
-        scored.join(known.where(for_fit).withColumnRenamed("id", "doc_id"), "doc_id")
-        .groupBy(F.round(level / BIN).alias("bin"), "label")
+        scored.join(known.where(for_fit).withColumnRenamed("id", "doc_id").hint("merge"), "doc_id")
+        .groupBy(F.round(F.col("evidence") / BIN).alias("bin"), F.round(weighted / WEIGHTED_BIN).alias("weighted"), "label")
         .count()
         .toPandas()
     )
-    slope, intercept = _curve(bins["bin"].to_numpy(float) * BIN, bins["label"].to_numpy(float), bins["count"].to_numpy(float))
-    return scored.withColumn("score", 1 / (1 + F.exp(-(level * slope + intercept))))
+    label, count = bins["label"].to_numpy(float), bins["count"].to_numpy(float)
+    slope, by_length, intercept = map(float, _curve(bins[["bin", "weighted"]].to_numpy(float) * [BIN, WEIGHTED_BIN], label, count))
+    share = float((label @ count + 0.5) / (count.sum() + 1))
+    score = 1 / (1 + F.exp(-(F.col("evidence") * slope + weighted * by_length + intercept)))
+    return scored.select("doc_id", "evidence", F.when(F.col("letters") == 0, share).otherwise(score).alias("score"))

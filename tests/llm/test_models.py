@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventlag.llm import byte_cnn
 from eventlag.llm.byte_cnn import ByteNetwork, chunks_of, score_quality
-from eventlag.llm.kneser_ney import score_toxicity
+from eventlag.llm.kneser_ney import FIT_SHARE, ORDER, score_toxicity
 from eventlag.llm.language_svm import FEATURES, _predictions, fit_languages, identify_languages
 
 SYLLABLES = {"en": "the ing tion er and ou", "de": "der ung sch ein ach ß", "fr": "le eau oi é ment è", "es": "el ción ñ os ar ll"}
@@ -75,10 +78,50 @@ def test_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     unseen = [(k, " ".join(f"v{k}x{i}" for i in range(3000))) for k in range(2000, 2020)]
     docs = spark.createDataFrame([*rows, *unseen, (3000, "nincompoop"), (3000, "nincompoop")], "doc_id long, text string").repartition(8)
     known = spark.createDataFrame([(k, int(k >= 1000)) for k, _ in rows], "doc_id long, toxic int")
-    got = [(r["doc_id"], r["evidence"]) for r in score_toxicity(docs, known).where("doc_id >= 2000").collect()]
+    got = [(r["doc_id"], r["score"]) for r in score_toxicity(docs, known).where("doc_id >= 2000").collect()]
     assert len(got) == 22
-    assert {e for k, e in got if k < 3000} == {0.0}
-    assert len({e for k, e in got if k == 3000}) == 1 and max(e for _, e in got) > 0
+    assert all(s < 0.05 for k, s in got if k < 3000)
+    assert len({s for k, s in got if k == 3000}) == 1 and max(s for _, s in got) > 0.95
+
+
+def plain_log_probability(texts: list[str], read: str) -> float:
+    """Mean log-probability of a text's letters in a Kneser-Ney model of others, one letter at a time."""
+
+    def sequences(text: str) -> list[str]:
+        padded = " " * (ORDER - 1) + re.sub("[^a-z]+", " ", text.lower()).lstrip()
+        return [padded[k : k + ORDER] for k in range(len(padded) - ORDER + 1)]
+
+    counts = [Counter(s for t in texts for s in sequences(t))]
+    for _ in range(ORDER - 1):
+        counts.append(Counter(s[1:] for s in counts[-1]))
+
+    def probability(s: str) -> float:
+        if not s:
+            return 1 / 256
+        own = counts[ORDER - len(s)]
+        once, twice = (sum(c == n for c in own.values()) for n in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        after = [c for o, c in own.items() if o[:-1] == s[:-1]]
+        if not after:
+            return probability(s[1:])
+        return (max(own[s] - discount, 0) + discount * len(after) * probability(s[1:])) / sum(after)
+
+    return float(np.mean([np.log(probability(s)) for s in sequences(read)]))
+
+
+def test_toxicity_compares_both_whole_likelihoods(spark):
+    rng = random.Random(5)
+    # Made-up texts: the toxic ones are written with the same words, in which another order is usual.
+    rows = [(k, " ".join(["you are so", "so are you"][k % 2] for _ in range(3)) + ", " + text(rng, words=4)) for k in range(60)]
+    unseen = [(100, "So ARE -- you!"), (101, "you are so"), (102, "xylophone quiz"), (103, rows[0][1])]
+    docs = spark.createDataFrame([*rows, *unseen], "doc_id long, text string")
+    known = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, toxic int")
+    fit = {r[0] for r in known.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIT_SHARE)) == 0).collect()}
+    ordinary, toxic = ([t for k, t in rows if k % 2 == c and k not in fit] for c in (0, 1))
+    got = {r["doc_id"]: r["evidence"] for r in score_toxicity(docs, known).where("doc_id >= 100").collect()}
+    want = {k: plain_log_probability(toxic, t) - plain_log_probability(ordinary, t) for k, t in unseen}
+    assert got == pytest.approx(want, abs=1e-9)
+    assert got[101] < 0 < got[100]
 
 
 def test_junk_scores_lower(spark):
