@@ -88,7 +88,7 @@ def fit_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: i
     rate = 1 / (4 + penalty)
     for step in range(steps):
         slack = np.maximum(1 - y * (x @ ahead), 0)
-        new = ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))
+        new = ahead - rate * (penalty * ahead - x.T @ (2 * share * y * slack))
         ahead = new + step / (step + 3) * (new - w)
         w = new
     return w
@@ -162,8 +162,9 @@ def language_predictor(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     if rows.empty:
         model = LanguageModel([[UNDETERMINED]], np.zeros((0, FEATURES + 1)), [], np.zeros((0, FEATURES + 1)))
     else:
-        x = np.frombuffer(b"".join(rows["x"]), np.float16).reshape(len(rows), -1).astype(np.float32)
-        model = fit_languages(rows["label"].to_numpy(), x)
+        names = rows["label"].to_numpy()
+        x = np.frombuffer(b"".join(rows.pop("x")), np.float16).reshape(len(rows), -1).astype(np.float32)
+        model = fit_languages(names, x)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -50,6 +50,8 @@ RUN = 20
 RANGE_BITS, REST_BITS = 11, 24
 #: Bits that the bitmap has for each range, as a power of two (32 MB in all), and by how much these powers may grow.
 BITMAP_BITS, MORE_BITS = 17, 2
+#: The least such power, and by how much it is below that of the text's bytes: short texts need no large bitmap.
+LEAST_BITS, BITS_BELOW = 10, 15
 #: Bytes of text from which on the bitmap grows with them.
 BITMAP_TEXT = 1 << 33
 #: Keys that a task gathers before it passes them on.
@@ -155,6 +157,12 @@ def _marks(number: int, packed: bytes, bits: int) -> np.ndarray:
     return np.packbits(marked, bitorder="little")
 
 
+def _bitmap_bits(total: int) -> int:
+    """Bits that the bitmap has for each range, as a power of two, for so many bytes of text."""
+    most = BITMAP_BITS + min((total // BITMAP_TEXT).bit_length(), MORE_BITS)
+    return min(max(total.bit_length() - BITS_BELOW, LEAST_BITS), most)
+
+
 def _repeated_keys(ranges: DataFrame, bits: int) -> np.ndarray:
     """Bitmap of the keys that occur in two documents and more."""
 
@@ -163,9 +171,9 @@ def _repeated_keys(ranges: DataFrame, bits: int) -> np.ndarray:
         return pd.DataFrame({"range": pdf["range"].iloc[:1], "marks": [found.tobytes()]})
 
     bitmap = np.zeros((1 << RANGE_BITS, 1 << bits - 3), np.uint8)
-    marked = ranges.groupBy("range").applyInPandas(mark, "range int, marks binary").toPandas()
-    for where, marks in zip(marked["range"], marked["marks"], strict=True):
-        bitmap[where] = np.frombuffer(marks, np.uint8)
+    marked = ranges.groupBy("range").applyInPandas(mark, "range int, marks binary").toArrow()
+    for where, marks in zip(marked["range"].to_numpy(), marked["marks"], strict=True):
+        bitmap[where] = np.frombuffer(marks.as_buffer(), np.uint8)
     return bitmap.ravel()
 
 
@@ -435,9 +443,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         return others.where(which).mapInArrow(lambda b: work(single(b)), kind).unionByName(kept.where(which).mapInArrow(work, kind))
 
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = BITMAP_BITS + min((total // BITMAP_TEXT).bit_length(), MORE_BITS)
     ranges = over_texts(lambda b: _key_ranges(b, length), "range int, keys binary")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(ranges, bits))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_keys(ranges, _bitmap_bits(total)))
     sizes = over_texts(
         lambda b: _piece_sizes(b, length, bitmap.value),
         "key long, piece_hash long, bytes long",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlag.llm import byte_cnn
 from eventlag.llm.byte_cnn import ByteNetwork, chunks_of, score_quality
 from eventlag.llm.kneser_ney import FIT_SHARE, ORDER, score_toxicity
-from eventlag.llm.language_svm import FEATURES, _predictions, fit_languages, identify_languages
+from eventlag.llm.language_svm import FEATURES, _predictions, fit_languages, fit_svm, identify_languages
 
 SYLLABLES = {"en": "the ing tion er and ou", "de": "der ung sch ein ach ß", "fr": "le eau oi é ment è", "es": "el ción ñ os ar ll"}
 
@@ -49,6 +49,17 @@ def test_languages_of_many_short_texts_take_little_memory():
     assert peak < 40e6
 
 
+def test_fitting_a_machine_copies_its_sample_once():
+    x = np.random.default_rng(6).random((2000, 1000), np.float32)
+    tracemalloc.start()
+    try:
+        fit_svm(x, np.arange(len(x)) % 2 == 0, steps=3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * x.nbytes
+
+
 def test_languages_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert identify_languages(docs, spark.createDataFrame([], "doc_id long, text string, lang string")).first()["lang_pred"] == "und"

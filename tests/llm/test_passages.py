@@ -131,3 +131,11 @@ def test_licences(spark, text, phrases, labels):
     row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert [(p["label"], p["first_word"]) for p in row["phrases"]] == phrases
     assert {s["label"] for s in row["spans"]} >= labels if labels else {s["label"] for s in row["spans"]} <= {p for p, _ in phrases}
+
+
+def test_bitmap_of_repeated_keys_follows_the_text():
+    def megabytes(total: int) -> float:
+        return 2 ** (repeated_text.RANGE_BITS + repeated_text._bitmap_bits(total)) / 8e6
+
+    assert megabytes(0) < megabytes(1 << 27) < megabytes(1 << 30) < megabytes(1 << 34) < 140
+    assert megabytes(3_000_000) < 1
