@@ -16,7 +16,7 @@ from eventlag.llm.curve_packing import pack_along_curve
 from eventlag.llm.decontaminate import contaminated_documents
 from eventlag.llm.language_svm import language_predictor
 from eventlag.llm.minhash_dedup import near_duplicates
-from eventlag.llm.repeated_text import repeated_spans, with_spans, without_spans
+from eventlag.llm.repeated_text import repeated_spans, split_by_spans, without_spans
 from eventlag.llm.storage import stored
 
 #: Least confidence at which a text counts as written in a known language.
@@ -39,11 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; those with nothing left go."""
-    found = with_spans(docs, repeated_spans(docs))
+    found, others = split_by_spans(docs, repeated_spans(docs))
     # A cut may fall within a character, whose remaining bytes go too.
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(_text(without_spans("text", "_repeated")["kept"]))
-    cut = found.withColumn("text", text).where("_repeated is null or trim(text) <> ''")
-    return cut.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(_text(F.col("_cut.kept")))
+    cut = found.withColumn("_cut", without_spans("text", "_repeated")).withColumn("text", text).where("_repeated is null or trim(text) <> ''")
+    cut = cut.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return cut.select(docs.columns).unionByName(others)
 
 
 def _text(kept: Column) -> Column:

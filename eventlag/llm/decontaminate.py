@@ -34,6 +34,8 @@ from eventlag.llm.text_arrays import ALPHANUMERIC, grams, slices, texts_to_bytes
 
 #: Bits of the seed bitmap, as a power of two: 2 MB at any size of the benchmark.
 BITMAP_BITS = 24
+#: Bytes of text whose words are hashed at once.
+SLICE = 1 << 17
 SEEDS = "id long, seed_hash long, position long, n_words long"
 
 
@@ -41,7 +43,7 @@ def _seeds(batches: Iterator[pa.RecordBatch], width: int, bitmap: np.ndarray | N
     """Seed hashes of all positions, or of those whose bit is set."""
     for batch in batches:
         data, offsets = texts_to_bytes(batch.column(1))
-        for low, high in slices(offsets):
+        for low, high in slices(offsets, SLICE):
             found = words(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], ALPHANUMERIC)
             hashes, whole = grams(found, width)
             if bitmap is not None:

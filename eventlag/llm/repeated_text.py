@@ -360,7 +360,7 @@ def _first_documents(pdf: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_part(texts: pa.Array, spans: pa.Array) -> pa.Array:
     data, at = texts_to_bytes(texts)
     own = spans.flatten()
     row = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
@@ -385,9 +385,18 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without their spans, a slice at a time: marking the spans takes several bytes for each byte of text."""
+    _, at = texts_to_bytes(texts)
+    parts = [_cut_part(texts.slice(low, high - low), spans.slice(low, high - low)) for low, high in slices(at, SLICE)]
+    return pa.concat_arrays(parts) if parts else _cut_part(texts, spans)
+
+
 def without_spans(text: Column | str, spans: Column | str) -> Column:
     """A text's bytes without its marked spans (``kept``), with ``n_bytes``, ``n_removed`` and ``n_spans``."""
-    return F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")(text, spans)
+    cut = F.arrow_udf(_cut, "n_bytes long, n_removed long, n_spans long, kept binary")
+    # Otherwise Spark cuts the texts again for every filter on the result, each time in a further Python worker.
+    return cut.asNondeterministic()(text, spans)
 
 
 def _may_be_among(found: DataFrame, column: str) -> tuple[Callable[[Column], Column], Callable[[pa.Array], pa.Array]]:
@@ -470,11 +479,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     return parts.unionByName(copies.select("doc_id", "text_hash", whole.alias("spans")).distinct())
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the spans of :func:`repeated_spans` as column ``_repeated``, null where there are none.
+def split_by_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """``docs`` that may have spans, with those of :func:`repeated_spans` as column ``_repeated``, and all others as they are.
 
     A bitmap of fixed size tells which documents surely have none; their
-    texts are not shuffled.
+    texts are not shuffled. The first table has few such documents, with null.
     """
     spans = stored(spans, "spans")
     cell, has_spans = _may_be_among(spans, "doc_id")
@@ -482,7 +491,13 @@ def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_c
     some = docs.where(marked)
     key = (some[id_col].cast("long") == spans["doc_id"]) & (F.xxhash64(some[text_col]) == spans["text_hash"])
     joined = some.join(spans, key, "left").select(*[some[c] for c in docs.columns], spans["spans"].alias("_repeated"))
-    return joined.unionByName(docs.where(~marked).withColumn("_repeated", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return joined, docs.where(~marked)
+
+
+def with_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the spans of :func:`repeated_spans` as column ``_repeated``, null where there are none."""
+    some, others = split_by_spans(docs, spans, id_col, text_col)
+    return some.unionByName(others.withColumn("_repeated", F.lit(None).cast(some.schema["_repeated"].dataType)))
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

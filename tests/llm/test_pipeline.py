@@ -62,3 +62,13 @@ def test_a_copy_does_not_take_other_texts_with_its_id(spark):
     docs = spark.createDataFrame([(1, first, "a"), (2, first, "b"), (2, other, "c")], "doc_id long, text string, text_hash string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, first), (2, other)]
+
+
+def test_repeated_passages_are_cut_once(spark):
+    rng = random.Random(12)
+    passage = text(rng, "en", 25)
+    docs = spark.createDataFrame([(k, f"{text(rng)} {passage}", 0) for k in range(3)], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    # Each further step would keep another Python worker and send it all these texts.
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [_cut(") == 1
+    assert [passage in r["text"] for r in cut.orderBy("doc_id").collect()] == [True, False, False]
