event_recovery_curve: search each series once per event

Symptom: one stage of event_recovery_curve took 103 of about 150 task seconds, for 6,452 events on 0.09 GB of quotes.
Evidence: the optimized plan looked up the index level at the peak again for every month an event was followed, and searched each series for its recovery three times; the onset scans before it took about a tenth of the time.
Fix: the levels to regain are columns, worked out once per event, and each series is searched once for its recovery and once for its last value; months are counted afterwards.
Effect: at 1 GB of input CPU 2288 -> 1103 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 102 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9917 -> 4035 s, shuffle 6.74 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 612 -> 88 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 2101 -> 1111 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 98 -> 29 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -14,19 +14,18 @@ from eventlag.functions.columns import months_between_calendar
 from eventlag.operators import events
 
 
-def _followed(series: str, field: str, since: Column, after: Column, level: Column, falls: bool = False) -> Column:
-    """Months from ``since`` to the first value at ``level`` again later than ``after``, or to the last value at all."""
+def _followed(series: str, field: str, since: Column, after: Column, goal: Column, falls: bool = False) -> Column:
+    """When a series is back at ``goal``, later than ``after``, and when it was last observed; null without a date or goal."""
 
     def back(row: Column) -> Column:
-        value, goal = F.bround(row[field], 6), F.bround(level, 6)
+        value = F.bround(row[field], 6)
         return (row["date"] > after) & ((value <= goal) if falls else (value >= goal))
 
-    observed = F.filter("series", lambda row: row[field].isNotNull())
-    recovery = F.try_element_at(F.filter(observed, back), F.lit(1))["date"]
-    end = F.coalesce(recovery, F.try_element_at(observed, F.lit(-1))["date"])
+    recovery = F.try_element_at(F.filter("series", back), F.lit(1))["date"]
+    last = F.try_element_at(F.filter("series", lambda row: row[field].isNotNull()), F.lit(-1))["date"]
     return F.when(
-        since.isNotNull() & after.isNotNull() & level.isNotNull(),
-        F.struct(F.lit(series).alias("series"), months_between_calendar(since, end).alias("month"), recovery.isNotNull().alias("recovered")),
+        since.isNotNull() & after.isNotNull() & goal.isNotNull(),
+        F.struct(F.lit(series).alias("series"), since.alias("since"), recovery.alias("recovery"), last.alias("last")),
     )
 
 
@@ -40,14 +39,20 @@ def recovery_times(events_series: DataFrame) -> DataFrame:
     """
     turned = events.with_baselines(events.with_fall_onset(events.with_rise_onset(events_series)))
     at_peak = F.try_element_at(F.filter("series", lambda row: row["date"] == F.col("peak_date")), F.lit(1))["index_close"]
+    # Columns of their own, so that they are worked out once per event and not for every month it is followed.
+    levels = {"index_goal": at_peak, "rate_goal": F.col("rate_baseline"), "tax_goal": F.col("tax_baseline")}
+    aimed = turned.select("*", *[F.bround(level, 6).alias(name) for name, level in levels.items()])
     peak, anchor = F.col("peak_date"), F.col("anchor_date")
     lowest = F.when(F.col("trough_date").isNotNull(), F.greatest("peak_date", "trough_date"))
     followed = F.array(
-        _followed("index", "index_close", peak, lowest, at_peak),
-        _followed("unemp", "rate", anchor, F.col("rise_extreme_date"), F.col("rate_baseline"), falls=True),
-        _followed("tax", "tax_revenue_monthly", anchor, F.col("fall_extreme_date"), F.col("tax_baseline")),
+        _followed("index", "index_close", peak, lowest, F.col("index_goal")),
+        _followed("unemp", "rate", anchor, F.col("rise_extreme_date"), F.col("rate_goal"), falls=True),
+        _followed("tax", "tax_revenue_monthly", anchor, F.col("fall_extreme_date"), F.col("tax_goal")),
+    )
+    end = F.coalesce("recovery", "last")
+    return aimed.select(*events.EVENT_KEY, F.inline(F.array_compact(followed))).select(
+        *events.EVENT_KEY, "series", months_between_calendar("since", end).alias("month"), F.col("recovery").isNotNull().alias("recovered")
     )
-    return turned.select(*events.EVENT_KEY, F.inline(F.array_compact(followed)))
 
 
 def recovery_curve(times: DataFrame) -> DataFrame:

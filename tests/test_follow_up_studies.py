@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlag.operators import events, recovery, regression, single
 from eventlag.operators.align import lag_columns
@@ -36,6 +37,27 @@ def test_recovery_is_timed_from_the_peak_or_the_anchor(spark):
     assert sorted(tuple(r)[3:] for r in recovery.recovery_times(rows).collect()) == [("index", 2, False), ("tax", 4, True), ("unemp", 5, False)]
 
 
+def test_recovery_skips_missing_months_and_ends_at_the_last_value(spark):
+    index = [100.0, 70.0, None, 99.9999996, None, 100.0]
+    rate = [4.0, 4.0, 6.0, 6.5, 7.0, None, 6.0, None]
+    # Made-up panel rows: one area has no code, one event comes twice, and one has no trough.
+    areas = panel(spark, index=index, rate=rate).unionByName(panel(spark, index=index, area=None))
+    cases = one_event(spark, 0).unionByName(one_event(spark, 0)).unionByName(one_event(spark, 1)).unionByName(one_event(spark, 0, area=None))
+    cases = cases.unionByName(one_event(spark, 2).withColumn("trough_date", F.lit(None).cast("date")))
+    got = recovery.recovery_times(events.with_series(cases, events.area_series(areas))).collect()
+    assert sorted(tuple(r)[2:] for r in got) == [
+        (month(0), "index", 3, True), (month(0), "index", 3, True), (month(1), "index", 2, True), (month(1), "unemp", 5, False),
+    ]
+
+
+def test_each_series_is_searched_once_for_its_recovery(spark):
+    rows = events.with_series(one_event(spark, 1), events.area_series(panel(spark, index=[1.0])))
+    plan = recovery.recovery_times(rows)._jdf.queryExecution().optimizedPlan().toString()
+    search = next(line for line in plan.splitlines() if "Generate inline" in line)
+    # Per series, one search for the recovery and one for the last value.
+    assert search.count("filter(series") == 6
+
+
 def _lagged_panel(spark, n, dependent=False):
     draw = random.Random(3)
     flags = [[draw.random() < 0.3 for _ in range(12)] for _ in range(n)]
